@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.operators import collection as coll
-from postflow.operators import community, delivery, feed, messages, timeline, titles
+from postflow.operators import community, delivery, feed, learn, messages, similarity, timeline, titles
 from postflow.plans.ingest import as_documents
 from postflow.session import read_table, run_folder
 from postflow.sources.collection import read_collection, write_collection
@@ -136,6 +136,22 @@ def top_title_terms_per_subreddit(spark: SparkSession, tables: str) -> DataFrame
     return titles.top_title_terms(_posts(spark, tables))
 
 
+def near_duplicate_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return similarity.near_duplicate_pairs(_posts(spark, tables))
+
+
+def repost_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return similarity.repost_clusters(_posts(spark, tables))
+
+
+def nsfw_title_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    return learn.score_adult_posts(_posts(spark, tables))
+
+
+def title_topic_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return learn.title_topics(_posts(spark, tables))
+
+
 # --- topic backlog -------------------------------------------------------------
 
 
