@@ -102,17 +102,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+        via = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").select(
             F.col("src").alias("node"), "label"
         )
         proposed = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
+        hops = proposed.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
         jumped = (
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
+            proposed.join(hops, proposed["label"] == hops["hop"], "left")
+            .select("node", F.least("label", F.coalesce("hop_label", "label")).alias("label"))
+            .checkpoint()
         )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
+        before = labels.select("node", F.col("label").alias("old_label"))
+        changed = jumped.join(before, "node").where(F.col("label") != F.col("old_label")).limit(1).count()
         labels = jumped
         if changed == 0:
             break
