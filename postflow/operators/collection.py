@@ -106,15 +106,15 @@ def export_frame(stored: DataFrame) -> DataFrame:
     return stored.select(*others, clock().alias("processing_time")).withColumn("day", F.to_date("processing_time"))
 
 
-def write_by_subreddit_and_day(exported: DataFrame, path: str, spread: int = 8) -> None:
+def write_by_subreddit_and_day(exported: DataFrame, path: str) -> None:
     """Overwrite `path` with one folder per (subreddit, day).
 
-    Rows are shuffled on (subreddit, day, a hash of _id mod `spread`), so a
-    busy community-day is written by several tasks instead of one.
+    A rebalance on (subreddit, day) lets adaptive execution size the write
+    tasks: small folders share a task, and a busy community-day is split over
+    several tasks instead of landing in one.
     """
-    salt = F.pmod(F.xxhash64("_id"), F.lit(spread))
     (
-        exported.repartition(F.col("subreddit"), F.col("day"), salt)
+        exported.hint("rebalance", "subreddit", "day")
         .write.mode("overwrite")
         .partitionBy("subreddit", "day")
         .parquet(path)

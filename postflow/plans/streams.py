@@ -15,7 +15,7 @@ from postflow.functions.codec import payload_bytes
 from postflow.operators.delivery import latency_pairs
 from postflow.schemas import ENVELOPE, SEND_LOG, SUBMISSION
 from postflow.session import run_folder, table_path
-from postflow.sources.collection import read_collection, write_collection
+from postflow.sources.collection import read_collection, write_batch_folder, write_collection
 from postflow.sources.feed import read_submissions
 from postflow.sources.files import stream_files
 from postflow.sources.topic import read_topic
@@ -185,3 +185,69 @@ def delivery_latency(spark: SparkSession, tables: str, lateness: str = "2 hours"
         ]
     )
     return read_collection(spark, f"{run}/out", schema)
+
+
+LATE_ROW = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("subreddit", T.StringType()),
+        T.StructField("created_utc", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("watermark", T.TimestampType()),
+    ]
+)
+_MARK = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_event", T.TimestampType())])
+
+
+def late_row_writer(out: str, marks: str, lateness_s: int = 3600, window: str = "1 hour"):
+    """A `foreachBatch` handler reporting rows that an event-time windowed
+    aggregation with this lateness would drop.
+
+    The watermark of a micro-batch is the newest creation time seen in earlier
+    batches minus the lateness, as Spark computes it; a row is late when the
+    end of its window is at or before that watermark. Each batch records its
+    newest creation time under `marks`, so a restart sees the same watermark.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_collection(spark, marks, _MARK).where(F.col("batch_id") < batch_id)
+        newest = seen.agg(F.max("max_event")).first()[0]
+        batch = batch.persist()
+        try:
+            if newest is not None:
+                w = F.window("created_utc", window)
+                late = (
+                    batch.withColumn("_w", w)
+                    .withColumn("watermark", F.lit(newest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS"))
+                    .where(F.col("_w.end") <= F.col("watermark"))
+                    .select(
+                        F.lit(batch_id).cast("bigint").alias("batch_id"),
+                        "id",
+                        F.col("subreddit.display_name").alias("subreddit"),
+                        "created_utc",
+                        "fetched_at",
+                        F.col("_w.start").alias("window_start"),
+                        F.col("_w.end").alias("window_end"),
+                        "watermark",
+                    )
+                )
+                write_batch_folder(late, out, batch_id)
+            top = batch.agg(F.max("created_utc")).first()[0]
+            mark = spark.createDataFrame([(int(batch_id), top)], _MARK)
+            write_batch_folder(mark.coalesce(1), marks, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
+def late_arrivals(spark: SparkSession, landing: str, run: str, lateness_s: int = 3600, files_per_batch: int = 1) -> DataFrame:
+    """Stream a feed landing folder and return the rows that land behind the watermark."""
+    feed = read_submissions(spark, landing, streaming=True, max_files_per_trigger=files_per_batch)
+    q = start_stream(feed, late_row_writer(f"{run}/late", f"{run}/marks", lateness_s), f"{run}/checkpoint", AVAILABLE_NOW)
+    run_until_caught_up(q)
+    return read_collection(spark, f"{run}/late", LATE_ROW).select(*[f.name for f in LATE_ROW.fields])

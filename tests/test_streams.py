@@ -220,3 +220,21 @@ def test_first_seen_survives_a_restart(spark, run_dir):
     land(f"{run_dir}/feed", "f900.parquet", [submission("p1", 2, score=50), submission("p9", 2)], SUBMISSION_ARROW, 1_700_009_000)
     out = run_publish(spark, run_dir).collect()
     assert sorted((r.id, r.score) for r in out) == [("p1", 1), ("p9", 1)]
+
+
+def test_rows_behind_the_watermark_are_reported(spark, run_dir):
+    from postflow.plans.streams import late_arrivals
+
+    feed_files(
+        f"{run_dir}/feed",
+        [
+            [submission("p1", 600, created=600)],
+            [submission("p2", 601, created=60), submission("p3", 602, created=570), submission("p4", 603, created=700)],
+            [submission("p5", 604, created=610)],
+        ],
+    )
+    late = late_arrivals(spark, f"{run_dir}/feed", f"{run_dir}/run", lateness_s=3600)
+    got = sorted((r.batch_id, r.id) for r in late.collect())
+    # Batch 1: watermark 09:00, so p2's 01:00-02:00 window is closed; p3's 09:00-10:00 is open.
+    # Batch 2: watermark 10:40, so p5's 10:00-11:00 window is still open.
+    assert got == [(1, "p2")]
