@@ -17,7 +17,7 @@ TITLES = {
     "b2": "one two three four six",
     "c1": "Café  au lait",
     "c2": "café au lait",
-    "c3": "CAFÉ au lait​",
+    "c3": "CAFÉ au lait\u200b",
     "d1": "short title",
     "d2": "lonely words that match nothing else here",
     "e1": "x y z w v u t s",
@@ -64,8 +64,8 @@ def test_repost_clusters_are_components(spark):
         return x
 
     def key(t):
-        t = unicodedata.normalize("NFKC", t).lower().replace("​", "")
-        return " ".join(regex.split(r"[\t\n\x0b\x0c\r \x85\xa0  -     　]+", t)).strip(" ")
+        t = unicodedata.normalize("NFKC", t).lower().replace("\u200b", "")
+        return " ".join(regex.split("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+", t)).strip(" ")
 
     links = list(brute_pairs())
     links += [(a, b) for a, b in itertools.combinations(TITLES, 2) if key(TITLES[a]) == key(TITLES[b])]
