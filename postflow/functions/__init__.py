@@ -1,6 +1,6 @@
 """Column -> Column functions: message codecs and title text normalization."""
 
-from postflow.functions.codec import encode_json, parse_post, payload_bytes, to_bytes, to_text
+from postflow.functions.codec import encode_json, parse_post, payload_bytes, to_bytes, to_text, utc_day
 from postflow.functions.text import nfkc_lower, title_key, title_terms
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "payload_bytes",
     "to_bytes",
     "to_text",
+    "utc_day",
     "nfkc_lower",
     "title_key",
     "title_terms",

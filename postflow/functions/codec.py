@@ -45,3 +45,9 @@ def parse_post(text: Column | str, schema: StructType = POST) -> Column:
 def payload_bytes(value: Column | str) -> Column:
     """Length of a binary payload in bytes (null for a null payload)."""
     return F.octet_length(F.col(value) if isinstance(value, str) else value)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))

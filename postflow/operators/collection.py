@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.codec import utc_day
 from postflow.operators.messages import parsed_fields
 from postflow.schemas import POST_FIELDS
 
@@ -103,7 +104,7 @@ def unpublished_submissions(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def export_frame(stored: DataFrame) -> DataFrame:
     """Documents as exported: clock coalesced into processing_time, plus its UTC day."""
     others = [c for c in stored.columns if c not in ("processing_time", "time_stamp")]
-    return stored.select(*others, clock().alias("processing_time")).withColumn("day", F.to_date("processing_time"))
+    return stored.select(*others, clock().alias("processing_time")).withColumn("day", utc_day("processing_time"))
 
 
 def write_by_subreddit_and_day(exported: DataFrame, path: str) -> None:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.functions.codec import utc_day
+
 DISTINCT_AUTHOR_RSD = 0.01
 
 
@@ -40,7 +42,7 @@ def subreddit_daily_engagement(posts: DataFrame) -> DataFrame:
     """Per community and UTC creation day: posts, total and mean score, total comments."""
     daily = (
         posts.where(F.col("subreddit").isNotNull())
-        .withColumn("day", F.to_date("created_utc"))
+        .withColumn("day", utc_day("created_utc"))
         .groupBy("subreddit", "day")
         .agg(
             F.count(F.lit(1)).alias("n_posts"),
@@ -59,7 +61,7 @@ def cumulative_daily_posts(posts: DataFrame) -> DataFrame:
     """
     daily = (
         posts.where(F.col("subreddit").isNotNull())
-        .groupBy("subreddit", F.to_date("created_utc").alias("day"))
+        .groupBy("subreddit", utc_day("created_utc").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_posts"))
     )
     running = Window.partitionBy("subreddit").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -120,17 +122,22 @@ def feed_delay_quantiles(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def feed_quality_summary(feed: DataFrame) -> DataFrame:
     """Per community as spelled in the feed: rows, posts, exact repeats, rows
-    without author, and rows fetched more than a day after creation."""
+    without author, and rows fetched more than a day after creation.
+
+    Whole-row copies are told apart by a SHA-256 digest of the row, so the
+    shuffle carries a digest instead of titles and bodies.
+    """
+    digest = F.sha2(F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"}), 256)
     per_copy = (
-        feed.groupBy(*feed.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select(
+        feed.select(
             F.col("subreddit.display_name").alias("subreddit"),
             "id",
-            "_copies",
+            digest.alias("_row"),
             (F.col("author").isNull() | F.col("author.name").isNull()).alias("_no_author"),
             (F.col("fetched_at") > F.col("created_utc") + F.expr("INTERVAL 24 HOURS")).alias("_late"),
         )
+        .groupBy("subreddit", "id", "_row", "_no_author", "_late")
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     return per_copy.groupBy("subreddit").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),

@@ -36,7 +36,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", title_terms(nfkc_lower(F.col("title"))))
 
 
-def adult_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 20) -> Pipeline:
+def adult_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 10) -> Pipeline:
     """Title terms (hashed, IDF-weighted) plus the community, into a logistic regression."""
     return Pipeline(
         stages=[
@@ -68,7 +68,7 @@ def score_adult_posts(posts: DataFrame) -> DataFrame:
     return scored.select("id", vector_to_array("probability")[1].alias("p_over_18"))
 
 
-def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 20, vocab_size: int = 5000, seed: int = 7) -> DataFrame:
+def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 10, vocab_size: int = 5000, seed: int = 7) -> DataFrame:
     """Assign each post the dominant LDA topic of its title.
 
     Returns (id, subreddit, title, topic, topic_weight, topic_terms), where

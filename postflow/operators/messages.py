@@ -21,6 +21,17 @@ from postflow.schemas import POST_FIELDS
 POSITION = ["topic", "partition", "offset"]
 
 
+def flatten(df: DataFrame, column: str = "data") -> DataFrame:
+    """Expand a struct column into top-level columns, dropping everything else."""
+    return df.select(f"{column}.*")
+
+
+def with_processing_time(df: DataFrame, name: str = "processing_time", at=None) -> DataFrame:
+    """Stamp rows with the micro-batch clock (one value per batch, kept when the
+    batch replays), or with the fixed time `at`."""
+    return df.withColumn(name, F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+
+
 def parsed_fields(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the six post fields parsed from the payload; the envelope columns stay."""
     parsed = df.withColumn("_post", parse_post(to_text(F.col(value))))
