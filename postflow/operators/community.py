@@ -53,6 +53,17 @@ def subreddit_daily_engagement(posts: DataFrame) -> DataFrame:
     return daily.withColumn("avg_score", F.col("total_score") / F.col("n_posts"))
 
 
+def activity_by_hour_of_day(posts: DataFrame) -> DataFrame:
+    """Posts and mean latest score per community and UTC hour of day (0 to 23),
+    to place publishing around each community's busy hours."""
+    hour = F.pmod(F.floor(F.unix_seconds("created_utc") / F.lit(3600)), F.lit(24)).cast("int")
+    return (
+        posts.where(F.col("subreddit").isNotNull())
+        .groupBy("subreddit", hour.alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
+    )
+
+
 def cumulative_daily_posts(posts: DataFrame) -> DataFrame:
     """Posts per community and creation day with the running total up to that day.
 

@@ -112,6 +112,10 @@ def subreddit_daily_engagement(spark: SparkSession, tables: str) -> DataFrame:
     return community.subreddit_daily_engagement(_posts(spark, tables))
 
 
+def subreddit_activity_by_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    return community.activity_by_hour_of_day(_posts(spark, tables))
+
+
 def cumulative_daily_posts(spark: SparkSession, tables: str) -> DataFrame:
     return community.cumulative_daily_posts(_posts(spark, tables))
 
