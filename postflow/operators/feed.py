@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.codec import encode_json, to_bytes
@@ -100,7 +100,9 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
     """One row per post id: its most recently fetched row, flattened.
 
     author and subreddit are the nested names; n_snapshots counts the distinct
-    fetch times of the post.
+    fetch times of the post. The newest row is picked by a rank-1 filter,
+    which Spark evaluates partially in every map task before the shuffle, so
+    each task sends at most one row per post, however often it was polled.
     """
     flat = df.select(
         "id",
@@ -113,7 +115,7 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
         "over_18",
         "fetched_at",
     )
-    columns = flat.columns
-    return _pick_snapshot(
-        flat, F.max_by, columns, {"n_snapshots": F.count_distinct("fetched_at")}
-    ).select(*columns, "n_snapshots")
+    newest = Window.partitionBy("id").orderBy(F.col("fetched_at").desc())
+    picked = flat.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    counts = flat.groupBy("id").agg(F.count_distinct("fetched_at").alias("n_snapshots"))
+    return picked.join(counts, on="id").select(*flat.columns, "n_snapshots")
