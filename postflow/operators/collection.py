@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.codec import utc_day
 from postflow.operators.messages import parsed_fields
+from postflow.operators.pick import first_per_key
 from postflow.schemas import POST_FIELDS
 
 
@@ -28,19 +29,9 @@ def normalize_timestamps(stored: DataFrame) -> DataFrame:
 
 def dedupe_collection(stored: DataFrame) -> DataFrame:
     """One document per post id: the newest write (clock, then _id); no-id documents dropped."""
-    keep = ["_id", *[c for c in POST_FIELDS if c != "id"]]
-    picked = (
-        stored.where(F.col("id").isNotNull())
-        .withColumn("_clock", clock())
-        .groupBy("id")
-        .agg(F.max_by(F.struct(*keep, "_clock"), F.struct("_clock", "_id")).alias("_d"))
-    )
-    return picked.select(
-        F.col("_d._id").alias("_id"),
-        "id",
-        *[F.col("_d")[c].alias(c) for c in POST_FIELDS if c != "id"],
-        F.col("_d._clock").alias("processing_time"),
-    )
+    docs = stored.where(F.col("id").isNotNull()).withColumn("_clock", clock())
+    newest = first_per_key(docs, ["id"], [F.col("_clock").desc(), F.col("_id").desc()])
+    return newest.select("_id", *POST_FIELDS, F.col("_clock").alias("processing_time"))
 
 
 def upsert_posts(messages: DataFrame, stored: DataFrame, topic: str = "reddit") -> DataFrame:
@@ -50,15 +41,11 @@ def upsert_posts(messages: DataFrame, stored: DataFrame, topic: str = "reddit")
     offset); the others keep their newest stored document. Messages without id
     are left out.
     """
-    rest = [c for c in POST_FIELDS if c != "id"]
     parsed = parsed_fields(
         messages.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "value")
     ).where(F.col("id").isNotNull())
-    from_topic = (
-        parsed.groupBy("id")
-        .agg(F.max_by(F.struct(*rest), F.struct("timestamp", "partition", "offset")).alias("_d"))
-        .select("id", *[F.col("_d")[c].alias(c) for c in rest], F.lit("topic").alias("source"))
-    )
+    order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    from_topic = first_per_key(parsed, ["id"], order).select(*POST_FIELDS, F.lit("topic").alias("source"))
     kept = (
         dedupe_collection(stored)
         .join(from_topic.select("id"), on="id", how="left_anti")

@@ -2,7 +2,7 @@
 
 Feed polls overlap: a post is seen several times with newer score and comment
 counts, and overlapping polls repeat whole rows. The snapshot operators pick one
-row per post with a grouped aggregate, which Spark combines map-side before the
+row per post with a rank-1 filter, which Spark limits map-side before the
 shuffle on `id`.
 """
 
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.codec import encode_json, to_bytes
+from postflow.operators.pick import first_per_key
 from postflow.schemas import SUBMISSION, WIRE_FIELDS
 
 SUBMISSION_COLUMNS = [f.name for f in SUBMISSION.fields]
@@ -79,21 +80,12 @@ def validate_feed_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def _pick_snapshot(df: DataFrame, pick, columns: list[str], extra: dict[str, Column]) -> DataFrame:
-    others = [c for c in columns if c not in ("id", "fetched_at")]
-    row = F.struct(*[F.col(c) for c in others + ["fetched_at"]])
-    agg = df.groupBy("id").agg(pick(row, F.col("fetched_at")).alias("_row"), *[v.alias(k) for k, v in extra.items()])
-    return agg.select("id", *[F.col("_row")[c].alias(c) for c in others + ["fetched_at"]], *extra.keys())
-
-
 def first_snapshots(df: DataFrame) -> DataFrame:
     """One row per post id: its earliest-fetched row, columns unchanged.
 
     Rows equal in id and fetched_at are copies, so the choice is well defined.
     """
-    columns = [c for c in df.columns]
-    out = _pick_snapshot(df, F.min_by, columns, {})
-    return out.select(*columns)
+    return first_per_key(df, ["id"], [F.col("fetched_at").asc()])
 
 
 def latest_snapshots(df: DataFrame) -> DataFrame:
@@ -115,7 +107,6 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
         "over_18",
         "fetched_at",
     )
-    newest = Window.partitionBy("id").orderBy(F.col("fetched_at").desc())
-    picked = flat.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    picked = first_per_key(flat, ["id"], [F.col("fetched_at").desc()])
     counts = flat.groupBy("id").agg(F.count_distinct("fetched_at").alias("n_snapshots"))
     return picked.join(counts, on="id").select(*flat.columns, "n_snapshots")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.codec import parse_post, payload_bytes, to_text
+from postflow.operators.pick import first_per_key
 from postflow.operators.sequence import previous_in_order
 from postflow.schemas import POST_FIELDS
 
@@ -196,10 +197,9 @@ def latest_message_per_post(df: DataFrame) -> DataFrame:
     Newest is the greatest (timestamp, topic, partition, offset).
     """
     parsed = parsed_fields(df.select(*POSITION, "timestamp", "value")).where(F.col("id").isNotNull())
-    order = F.struct("timestamp", "topic", "partition", "offset")
-    keep = [c for c in POST_FIELDS if c != "id"] + [*POSITION, "timestamp"]
-    picked = parsed.groupBy("id").agg(F.max_by(F.struct(*keep), order).alias("_m"))
-    return picked.select("id", *[F.col("_m")[c].alias(c) for c in keep])
+    order = [F.col(c).desc() for c in ("timestamp", "topic", "partition", "offset")]
+    newest = first_per_key(parsed, ["id"], order)
+    return newest.select(*POST_FIELDS, *POSITION, "timestamp")
 
 
 def first_copy_per_payload(df: DataFrame) -> DataFrame:
@@ -207,30 +207,6 @@ def first_copy_per_payload(df: DataFrame) -> DataFrame:
     per (topic, value), the copy with the smallest (timestamp, partition, offset)."""
     cols = df.columns
     nulls = df.where(F.col("value").isNull())
-    order = F.struct("timestamp", "partition", "offset")
-    rest = [c for c in cols if c not in ("topic", "value")]
-    firsts = (
-        df.where(F.col("value").isNotNull())
-        .groupBy("topic", "value")
-        .agg(F.min_by(F.struct(*rest), order).alias("_m"))
-        .select("topic", "value", *[F.col("_m")[c].alias(c) for c in rest])
-    )
+    order = [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
+    firsts = first_per_key(df.where(F.col("value").isNotNull()), ["topic", "value"], order)
     return nulls.select(*cols).unionByName(firsts.select(*cols))
-
-
-def topic_offset_gaps(df: DataFrame, block_width: int = 1 << 16) -> DataFrame:
-    """Maximal runs of offsets missing inside each topic partition's backlog.
-
-    Consecutive distinct offsets come from a block-wise scan, so a partition
-    holding most of the backlog is still spread over many tasks.
-    """
-    offsets = df.select("topic", "partition", "offset").distinct()
-    with_prev = previous_in_order(offsets, ["topic", "partition"], "offset", block_width=block_width)
-    gaps = with_prev.where(F.col("prev_offset").isNotNull() & (F.col("offset") - F.col("prev_offset") > 1))
-    return gaps.select(
-        "topic",
-        "partition",
-        (F.col("prev_offset") + 1).alias("gap_start"),
-        (F.col("offset") - 1).alias("gap_end"),
-        (F.col("offset") - F.col("prev_offset") - 1).alias("n_offsets"),
-    )

@@ -17,3 +17,14 @@ def oracle_names() -> list[str]:
 
 def oracle_sql(name: str) -> str:
     return resources.files("postflow.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
+def parsed_oracle_names() -> list[str]:
+    """Reports whose reference SQL also reads `parsed_messages`: the envelope
+    position and timestamp of every message with its six parsed fields."""
+    folder = resources.files("postflow.plans").joinpath("sql_parsed")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def parsed_oracle_sql(name: str) -> str:
+    return resources.files("postflow.plans").joinpath("sql_parsed", f"{name}.sql").read_text(encoding="utf-8")
