@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.operators.delivery import delivery_report
 from postflow.plans.ingest import append_to, document_schema, ingest, replace_batch_in
@@ -238,3 +239,46 @@ def test_rows_behind_the_watermark_are_reported(spark, run_dir):
     # Batch 1: watermark 09:00, so p2's 01:00-02:00 window is closed; p3's 09:00-10:00 is open.
     # Batch 2: watermark 10:40, so p5's 10:00-11:00 window is still open.
     assert got == [(1, "p2")]
+
+
+def test_topic_dedupe_keeps_earliest_copy_across_batches(spark, run_dir):
+    from postflow.plans.streams import first_seen_stream
+
+    land(f"{run_dir}/in", "m0.parquet", [message(5, payload("a"), minutes=5), message(3, payload("a"), minutes=3),
+                                          message(4, None, minutes=4)], ENVELOPE_ARROW, 1_700_000_000)
+    land(f"{run_dir}/in", "m1.parquet", [message(1, payload("a"), minutes=1), message(6, payload("b"), minutes=6),
+                                          message(7, None, minutes=7)], ENVELOPE_ARROW, 1_700_000_001)
+    stream = read_topic(spark, "reddit", "file", f"{run_dir}/in", max_per_trigger=1)
+    key = F.coalesce(F.sha2("value", 256), F.concat(F.lit("null:"), F.col("partition").cast("string"), F.lit(":"),
+                                                     F.col("offset").cast("string")))
+    q = first_seen_stream(stream.withColumn("_payload", key), ["topic", "_payload"], ["timestamp", "partition", "offset"],
+                          ["value", "offset"], f"{run_dir}/out", f"{run_dir}/ck")
+    run_until_caught_up(q)
+    got = sorted((r.offset, r.value) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    # Offset 3 is the earliest copy of "a" in the first batch; the older copy landing later stays out.
+    assert got == [(3, payload("a")), (4, None), (6, payload("b")), (7, None)]
+
+
+def test_running_counts_continue_after_restart(spark, run_dir):
+    from pyspark.sql import types as T
+
+    from postflow.streaming.changelog import changelog_writer, current_table
+    from postflow.streaming.runner import start_stream
+
+    def run():
+        feed = read_submissions(spark, f"{run_dir}/feed", streaming=True, max_files_per_trigger=1)
+        counts = (
+            feed.select(F.col("subreddit.display_name").alias("subreddit"), "id")
+            .dropDuplicates(["subreddit", "id"])
+            .groupBy("subreddit")
+            .agg(F.count(F.lit(1)).alias("n_posts"))
+        )
+        run_until_caught_up(start_stream(counts, changelog_writer(f"{run_dir}/log"), f"{run_dir}/ck", NOW, "complete"))
+
+    feed_files(f"{run_dir}/feed", [[submission("p1", 1), submission("p1", 2)], [submission("p2", 3, community="Other")]])
+    run()
+    land(f"{run_dir}/feed", "f900.parquet", [submission("p1", 9), submission("p3", 9)], SUBMISSION_ARROW, 1_700_009_000)
+    run()
+    schema = T.StructType([T.StructField("subreddit", T.StringType()), T.StructField("n_posts", T.LongType())])
+    got = {r.subreddit: r.n_posts for r in current_table(spark, f"{run_dir}/log", schema, ["subreddit"]).collect()}
+    assert got == {"HarborLights": 2, "Other": 1}
