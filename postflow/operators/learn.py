@@ -11,15 +11,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    CountVectorizer,
-    HashingTF,
-    IDF,
-    OneHotEncoder,
-    StopWordsRemover,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,26 +28,34 @@ def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", title_terms(nfkc_lower(F.col("title"))))
 
 
+COMMUNITY_TOKEN = "\u0001community="
+
+
 def adult_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 10) -> Pipeline:
-    """Title terms (hashed, IDF-weighted) plus the community, into a logistic regression."""
+    """Title terms plus one token for the community, hashed into a fixed feature
+    space and IDF-weighted, into a logistic regression. Hashing keeps the model
+    size fixed however many communities and terms there are, and no vocabulary
+    is collected to the driver."""
     return Pipeline(
         stages=[
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=True),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-            StringIndexer(inputCol="subreddit", outputCol="sub_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["sub_ix"], outputCols=["sub_vec"], dropLast=False, handleInvalid="keep"),
-            VectorAssembler(inputCols=["tfidf", "sub_vec"], outputCol="features"),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
         ]
     )
 
 
+def _classifier_tokens(posts: DataFrame) -> DataFrame:
+    community = F.array(F.concat(F.lit(COMMUNITY_TOKEN), F.coalesce(F.col("subreddit"), F.lit(""))))
+    return _with_terms(posts).withColumn("tokens", F.concat(F.col("terms"), community))
+
+
 def score_adult_posts(posts: DataFrame) -> DataFrame:
     """Fit on training posts' titles, communities and labels; score held-out posts.
 
     Returns (id, p_over_18) for every held-out post.
     """
-    data = _with_terms(posts.select("id", "title", "subreddit", "over_18")).withColumn(
+    data = _classifier_tokens(posts.select("id", "title", "subreddit", "over_18")).withColumn(
         "label", F.col("over_18").cast("double")
     )
     train = data.where(~held_out(F.col("id")) & F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
