@@ -78,6 +78,25 @@ def collection_topic_reconciliation(messages: DataFrame, stored: DataFrame, topi
     return both.withColumn("status", status)
 
 
+def collection_freshness(messages: DataFrame, stored: DataFrame, topic: str = "reddit") -> DataFrame:
+    """Per community: the newest stored document's clock, the newest parsed
+    message timestamp in the topic, and how far the collection lags behind."""
+    in_topic = (
+        parsed_fields(messages.where(F.col("topic") == topic).select("timestamp", "value"))
+        .where(F.col("subreddit").isNotNull())
+        .groupBy("subreddit")
+        .agg(F.max("timestamp").alias("last_message"))
+    )
+    in_store = (
+        stored.where(F.col("subreddit").isNotNull())
+        .groupBy("subreddit")
+        .agg(F.max(clock()).alias("last_stored"))
+    )
+    both = in_topic.join(in_store, "subreddit", "full_outer")
+    lag = (F.unix_micros("last_message") - F.unix_micros("last_stored")).cast("double") / 1e6
+    return both.select("subreddit", "last_stored", "last_message", lag.alias("lag_seconds"))
+
+
 def unpublished_submissions(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed posts whose id was never parsed from any topic message."""
     published = parsed_fields(messages.select("value")).where(F.col("id").isNotNull()).select("id").distinct()

@@ -35,23 +35,24 @@ def previous_in_order(
     carry: Sequence[str] = (),
     block_width: int = 60_000_000,
     prefix: str = "prev_",
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add `prev_<c>` for `order_col` and each `carry` column: the values of the
     row just before, in `order_col` order, within `keys` (null for the first).
 
     `block_width` is in the units of the order column (microseconds for a
     timestamp, so the default is one minute). Rows tied in `order_col` are
-    ordered arbitrarily among themselves.
+    ordered by the `tie_break` columns, else arbitrarily.
     """
     cols = [order_col, *carry]
     base = df.withColumn(_BLOCK, _block_of(_order_number(df, order_col), block_width))
-    local = Window.partitionBy(*keys, _BLOCK).orderBy(order_col)
+    local = Window.partitionBy(*keys, _BLOCK).orderBy(order_col, *tie_break)
     scanned = base.select(
         "*",
         *[F.lag(c).over(local).alias(f"_lp_{c}") for c in cols],
         (F.row_number().over(local) == 1).alias("_first_in_block"),
     )
-    last = F.max_by(F.struct(*cols), F.col(order_col))
+    last = F.max_by(F.struct(*cols), F.struct(order_col, *tie_break))
     summary = base.groupBy(*keys, _BLOCK).agg(last.alias("_last"))
     before = Window.partitionBy(*keys).orderBy(_BLOCK)
     summary = summary.select(*keys, _BLOCK, F.lag("_last").over(before).alias("_prev_block"))

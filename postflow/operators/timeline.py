@@ -106,3 +106,24 @@ def hourly_post_counts(feed: DataFrame) -> DataFrame:
     return counted.select(
         "subreddit", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_posts"
     )
+
+
+def author_subreddit_switches(posts: DataFrame) -> DataFrame:
+    """Per account: posts, and how often a post is in a different community
+    than the account's previous post (by creation time), a cross-posting signal.
+
+    Uses the block-wise previous-row scan, so a very active account is spread
+    over many tasks. Posts tied in creation time are ordered by id.
+    """
+    timed = posts.where(F.col("author").isNotNull() & F.col("subreddit").isNotNull()).select(
+        "author", "subreddit", "created_utc", "id"
+    )
+    with_prev = previous_in_order(
+        timed, ["author"], "created_utc", carry=["subreddit"], block_width=3_600_000_000, tie_break=["id"]
+    )
+    switched = F.col("prev_subreddit").isNotNull() & (F.col("prev_subreddit") != F.col("subreddit"))
+    return with_prev.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(switched).alias("n_switches"),
+        F.count_distinct("subreddit").alias("n_subreddits"),
+    )

@@ -108,6 +108,10 @@ def author_posting_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return timeline.author_posting_sessions(_posts(spark, tables))
 
 
+def author_subreddit_switches(spark: SparkSession, tables: str) -> DataFrame:
+    return timeline.author_subreddit_switches(_posts(spark, tables))
+
+
 def subreddit_daily_engagement(spark: SparkSession, tables: str) -> DataFrame:
     return community.subreddit_daily_engagement(_posts(spark, tables))
 
@@ -245,6 +249,10 @@ def collection_topic_reconciliation(spark: SparkSession, tables: str) -> DataFra
     return coll.collection_topic_reconciliation(_messages(spark, tables), _stored(spark, tables))
 
 
+def collection_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    return coll.collection_freshness(_messages(spark, tables), _stored(spark, tables))
+
+
 def unpublished_submissions(spark: SparkSession, tables: str) -> DataFrame:
     return coll.unpublished_submissions(_feed(spark, tables), _messages(spark, tables))
 
