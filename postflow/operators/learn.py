@@ -76,9 +76,13 @@ def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 10, vocab_size: i
     """
     data = _with_terms(posts.select("id", "subreddit", "title"))
     tokens = StopWordsRemover(inputCol="terms", outputCol="tokens").transform(data)
+    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size, minDF=2).fit(tokens)
     counted = cv.transform(tokens)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
+    try:
+        lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
+    finally:
+        tokens.unpersist()
     vocab = cv.vocabulary
     described = lda.describeTopics(5).collect()
     spark = posts.sparkSession

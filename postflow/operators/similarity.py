@@ -15,6 +15,7 @@ checkpointing every round to the session's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def repost_clusters(posts: DataFrame, threshold: float = THRESHOLD, min_terms: int = MIN_TERMS) -> DataFrame:
     """Posts in clusters of at least two, linked by equal title_key or near-identical terms."""
-    members = term_sets(posts, min_terms)
+    members = term_sets(posts, min_terms).persist(StorageLevel.MEMORY_AND_DISK)
     key_rep = members.groupBy("title_key").agg(F.min("id").alias("rep"))
     key_edges = members.join(key_rep, "title_key").select(F.col("id").alias("src"), F.col("rep").alias("dst"))
     with_set = members.where(F.col("set_key").isNotNull())
@@ -135,7 +136,10 @@ def repost_clusters(posts: DataFrame, threshold: float = THRESHOLD, min_terms: i
     rb = set_rep.select(F.col("set_key").alias("key_b"), F.col("rep").alias("dst"))
     near_edges = pairs.join(ra, "key_a").join(rb, "key_b").select("src", "dst")
     edges = key_edges.unionByName(set_edges).unionByName(near_edges).where(F.col("src") != F.col("dst"))
-    labels = connected_components(edges)
+    try:
+        labels = connected_components(edges)
+    finally:
+        members.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
         F.col("node").alias("id"), F.col("label").alias("cluster_id"), "cluster_size"
