@@ -72,7 +72,8 @@ def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 10, vocab_size: i
     """Assign each post the dominant LDA topic of its title.
 
     Returns (id, subreddit, title, topic, topic_weight, topic_terms), where
-    topic_terms are the five highest-weighted terms of the topic.
+    topic_terms are the five highest-weighted terms of the topic; a title with
+    no term of the vocabulary gets null topic columns.
     """
     data = _with_terms(posts.select("id", "subreddit", "title"))
     tokens = StopWordsRemover(inputCol="terms", outputCol="tokens").transform(data)
@@ -91,13 +92,15 @@ def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 10, vocab_size: i
         "topic int, topic_terms array<string>",
     )
     dist = vector_to_array(F.col("topicDistribution"))
+    top = F.array_max(dist)
+    # A title with no vocabulary term has an all-zero distribution and no topic.
     assigned = lda.transform(counted).select(
         "id",
         "subreddit",
         "title",
-        (F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic"),
-        F.array_max(dist).alias("topic_weight"),
+        F.when(top > 0, F.array_position(dist, top) - 1).cast("int").alias("topic"),
+        F.when(top > 0, top).alias("topic_weight"),
     )
-    return assigned.join(F.broadcast(topic_terms), "topic").select(
+    return assigned.join(F.broadcast(topic_terms), "topic", "left").select(
         "id", "subreddit", "title", "topic", "topic_weight", "topic_terms"
     )
