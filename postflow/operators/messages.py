@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,9 +115,70 @@ def payload_problem_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: payload_problem(None if v is None else bytes(v)))
 
 
+def _present(value: Column, key: str) -> Column:
+    return F.schema_of_variant(F.variant_get(value, f"$.{key}", "variant")).isNotNull()
+
+
+def _jvm_reason(text: Column) -> tuple[Column, Column]:
+    """(decided, reason) for a payload's text using Spark's strict VARIANT parser.
+
+    A text is exactly one JSON value when `[text]` parses as an array with one
+    element and `[text,0]` as an array with two: text after the first value
+    would break one of the two. Values the variant parser rejects but which may
+    still be strict JSON (an object with a repeated key) stay undecided.
+    """
+    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    two = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+    def missing(v: Column, path: str) -> Column:
+        return F.schema_of_variant(F.variant_get(v, path, "variant")).isNull()
+
+    strict = (
+        one.isNotNull() & two.isNotNull() & ~missing(one, "$[0]") & missing(one, "$[1]")
+        & ~missing(two, "$[1]") & missing(two, "$[2]")
+    )
+    value = F.variant_get(one, "$[0]", "variant")
+    kind = F.schema_of_variant(value)
+    any_key = F.lit(False)
+    wrong = F.lit(False)
+    for k in _STRING_KEYS:
+        t = F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))
+        any_key = any_key | _present(value, k)
+        wrong = wrong | (t.isNotNull() & ~t.isin("STRING", "VOID"))
+    for k in _INT_KEYS:
+        t = F.schema_of_variant(F.variant_get(value, f"$.{k}", "variant"))
+        any_key = any_key | _present(value, k)
+        in_range = F.try_variant_get(value, f"$.{k}", "int").isNotNull()
+        wrong = wrong | (t.isNotNull() & (t != "VOID") & ~(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & in_range))
+    reason = (
+        F.when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        .when(~any_key, F.lit("no_fields"))
+        .when(wrong, F.lit("bad_type"))
+    )
+    return strict, reason
+
+
 def classify_messages(df: DataFrame) -> DataFrame:
-    """Add `reason`: null for a clean payload, else why it is quarantined."""
-    return df.withColumn("reason", payload_problem_udf(F.col("value")))
+    """Add `reason`: null for a clean payload, else why it is quarantined.
+
+    Empty and invalid-UTF-8 payloads and every payload the strict VARIANT
+    parser accepts are decided in the JVM; only the rest (mostly malformed
+    ones) go through the Python check.
+    """
+    text = F.col("value").cast("string")
+    blank = F.col("value").isNull() | (F.octet_length("value") == 0) | text.rlike("^[ \\t\\n\\r\\x0B\\f]*$")
+    strict, reason = _jvm_reason(text)
+    tagged = df.withColumn(
+        "_decided",
+        F.when(blank, F.lit("empty"))
+        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
+        .when(strict, F.coalesce(reason, F.lit("")))
+    )
+    decided = tagged.where(F.col("_decided").isNotNull()).withColumn(
+        "reason", F.when(F.col("_decided") != "", F.col("_decided"))
+    )
+    undecided = tagged.where(F.col("_decided").isNull()).withColumn("reason", payload_problem_udf(F.col("value")))
+    return decided.unionByName(undecided).drop("_decided")
 
 
 def split_messages(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,3 +43,17 @@ def test_split_routes_every_row_once(spark):
     got = {r.offset: r.reason for r in bad.collect()}
     assert {r.offset for r in clean.collect()} == {i for i, (_, why) in enumerate(REASONS) if why is None}
     assert got == {i: why for i, (_, why) in enumerate(REASONS) if why is not None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_jvm_classification_equals_python_over_the_topic(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    from postflow.operators.messages import classify_messages
+    from postflow.session import read_table
+
+    rows = pq.read_table(f"{data_root}/{folder}/messages.parquet", columns=["topic", "partition", "offset", "value"]).to_pylist()
+    want = {(r["topic"], r["partition"], r["offset"]): payload_problem(r["value"]) for r in rows}
+    got = {(r.topic, r.partition, r.offset): r.reason
+           for r in classify_messages(read_table(spark, f"{data_root}/{folder}", "messages")).collect()}
+    assert got == want
