@@ -40,3 +40,13 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.collect()[0].d == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_jvm_and_python_normalization_agree(spark):
+    from postflow.functions.text import _nfkc_lower_udf, nfkc_lower
+
+    # Ligatures, full-width letters, composed and combining accents, dotted I, final sigma.
+    samples = ["ﬁne Ｃａｆｅ", "Café", "Café", "İstanbul", "ΟΔΟΣ", "x y​z", "①②", None]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    rows = df.select(nfkc_lower(F.col("t")).alias("jvm"), _nfkc_lower_udf(F.col("t")).alias("py")).collect()
+    assert [r.jvm for r in rows] == [r.py for r in rows]
