@@ -109,16 +109,25 @@ def running_posts_per_subreddit(spark: SparkSession, tables: str) -> DataFrame:
     return current_table(spark, f"{run}/log", schema, ["subreddit"])
 
 
-def hourly_posts_per_subreddit(spark: SparkSession, tables: str, lateness: str = "7 days") -> DataFrame:
-    """Distinct new posts per community in hourly windows of creation time.
+HOURLY = T.StructType(
+    [
+        T.StructField("subreddit", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("n_posts", T.LongType()),
+    ]
+)
+
+
+def hourly_counts_stream(feed: DataFrame, lateness: str = "7 days") -> DataFrame:
+    """Distinct new posts per community in hourly windows of creation time, as
+    an update-mode streaming aggregate.
 
     Rows may land out of order by up to `lateness` behind the newest creation
     time seen; repeat polls of a post are dropped by a deduplication whose
     state the same watermark bounds.
     """
-    run = run_folder(spark, "hourly-posts")
-    feed = read_submissions(spark, table_path(tables, "submissions"), streaming=True)
-    counts = (
+    return (
         feed.where(F.col("subreddit.display_name").isNotNull())
         .select(F.col("subreddit.display_name").alias("subreddit"), "id", "created_utc")
         .withWatermark("created_utc", lateness)
@@ -127,17 +136,20 @@ def hourly_posts_per_subreddit(spark: SparkSession, tables: str, lateness: str =
         .agg(F.count(F.lit(1)).alias("n_posts"))
         .select("subreddit", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_posts")
     )
-    q = start_stream(counts, changelog_writer(f"{run}/log"), f"{run}/checkpoint", AVAILABLE_NOW, "update")
+
+
+def hourly_counts(spark: SparkSession, landing: str, run: str, lateness: str = "7 days", files_per_batch=None) -> DataFrame:
+    """Run the hourly counts over a feed landing folder; return the current table."""
+    feed = read_submissions(spark, landing, streaming=True, max_files_per_trigger=files_per_batch)
+    q = start_stream(hourly_counts_stream(feed, lateness), changelog_writer(f"{run}/log"), f"{run}/checkpoint",
+                     AVAILABLE_NOW, "update")
     run_until_caught_up(q)
-    schema = T.StructType(
-        [
-            T.StructField("subreddit", T.StringType()),
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("n_posts", T.LongType()),
-        ]
-    )
-    return current_table(spark, f"{run}/log", schema, ["subreddit", "window_start"])
+    return current_table(spark, f"{run}/log", HOURLY, ["subreddit", "window_start"])
+
+
+def hourly_posts_per_subreddit(spark: SparkSession, tables: str, lateness: str = "7 days") -> DataFrame:
+    """Distinct new posts per community in hourly windows of creation time, as a stream."""
+    return hourly_counts(spark, table_path(tables, "submissions"), run_folder(spark, "hourly-posts"), lateness)
 
 
 def topic_throughput_per_minute(spark: SparkSession, tables: str, lateness: str = "1 day") -> DataFrame:

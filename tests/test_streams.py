@@ -282,3 +282,20 @@ def test_running_counts_continue_after_restart(spark, run_dir):
     schema = T.StructType([T.StructField("subreddit", T.StringType()), T.StructField("n_posts", T.LongType())])
     got = {r.subreddit: r.n_posts for r in current_table(spark, f"{run_dir}/log", schema, ["subreddit"]).collect()}
     assert got == {"HarborLights": 2, "Other": 1}
+
+
+def test_hourly_counts_take_late_rows_and_ignore_repolls(spark, run_dir):
+    from postflow.plans.streams import hourly_counts
+
+    feed_files(
+        f"{run_dir}/feed",
+        [
+            [submission("p1", 601, created=600), submission("p2", 602, created=610)],
+            [submission("p3", 603, created=300), submission("p1", 700, created=600, score=9)],
+            [submission("p1", 60 * 24 * 3, created=600), submission("p4", 604, created=615)],
+        ],
+    )
+    out = hourly_counts(spark, f"{run_dir}/feed", f"{run_dir}/run", files_per_batch=1)
+    got = sorted((r.window_start.hour, r.n_posts) for r in out.collect())
+    # p3 lands five hours behind the others and still counts; p1's re-polls never add to 10:00.
+    assert got == [(5, 1), (10, 3)]
