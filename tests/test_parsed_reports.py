@@ -5,6 +5,8 @@ here its output is handed to DuckDB as `parsed_messages`, so the joins,
 reconciliations and picks downstream are checked independently.
 """
 
+import os
+
 import duckdb
 import pytest
 
@@ -14,9 +16,11 @@ from postflow.plans import oracles, reports
 TABLES = ["submissions", "messages", "send_log", "stored_posts", "subreddits"]
 
 
-@pytest.fixture(scope="module")
-def duck(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

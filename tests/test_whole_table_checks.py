@@ -1,6 +1,7 @@
 """Whole-table checks, against plain Python, of jobs that have no reference SQL."""
 
 import json
+import os
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -13,9 +14,12 @@ from postflow.plans import reports
 WS = regex.compile("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 def arrow(tables, name):
