@@ -299,3 +299,17 @@ def test_hourly_counts_take_late_rows_and_ignore_repolls(spark, run_dir):
     got = sorted((r.window_start.hour, r.n_posts) for r in out.collect())
     # p3 lands five hours behind the others and still counts; p1's re-polls never add to 10:00.
     assert got == [(5, 1), (10, 3)]
+
+
+def test_backfill_sets_aside_unpublishable_rows(spark, run_dir):
+    from postflow.plans.publish import backfill
+    from tests.helpers import SUBMISSION_ARROW as SA
+
+    rows = [submission("p1", 1), submission("p1", 0, score=7), submission("  ", 2), submission("p2", 3, community="Other")]
+    land(f"{run_dir}/feed", "f.parquet", rows, SA, 1_700_000_000)
+    feed = read_submissions(spark, f"{run_dir}/feed", streaming=False)
+    backfill(feed, ["HARBORLIGHTS"], file_publisher("reddit", f"{run_dir}/topic"), rejects=f"{run_dir}/rejected")
+    published = sorted((r.id, r.score) for r in published_messages(spark, f"{run_dir}/topic").collect())
+    rejected = [(r.id, r.reason) for r in spark.read.parquet(f"{run_dir}/rejected").collect()]
+    assert published == [("p1", 7)]
+    assert rejected == [("  ", "no_id")]
