@@ -74,7 +74,9 @@ def similar_sets(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def near_duplicate_pairs(posts: DataFrame, threshold: float = THRESHOLD, min_terms: int = MIN_TERMS) -> DataFrame:
     """All pairs of posts (id_a < id_b) whose title term sets have Jaccard >= threshold."""
-    members = term_sets(posts, min_terms).where(F.col("set_key").isNotNull())
+    # Used four times below: materialized once in the shared checkpoint folder.
+    shared_root(posts.sparkSession)
+    members = term_sets(posts, min_terms).where(F.col("set_key").isNotNull()).checkpoint()
     sets = members.groupBy("set_key").agg(F.first("terms").alias("terms"))
     pairs = similar_sets(sets, threshold)
     ma = members.select(F.col("set_key").alias("key_a"), F.col("id").alias("x"))
