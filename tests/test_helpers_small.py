@@ -50,3 +50,11 @@ def test_jvm_and_python_normalization_agree(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     rows = df.select(nfkc_lower(F.col("t")).alias("jvm"), _nfkc_lower_udf(F.col("t")).alias("py")).collect()
     assert [r.jvm for r in rows] == [r.py for r in rows]
+
+
+def test_command_line_lists_every_job():
+    from postflow.__main__ import jobs
+
+    names = set(jobs())
+    assert {"ingest_topic_to_collection", "publish_feed_to_topic", "posts_per_subreddit", "delivery_latency"} <= names
+    assert len(names) >= 60
