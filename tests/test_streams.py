@@ -313,3 +313,14 @@ def test_backfill_sets_aside_unpublishable_rows(spark, run_dir):
     rejected = [(r.id, r.reason) for r in spark.read.parquet(f"{run_dir}/rejected").collect()]
     assert published == [("p1", 7)]
     assert rejected == [("  ", "no_id")]
+
+
+def test_publish_stream_sets_aside_unpublishable_rows(spark, run_dir):
+    from postflow.plans.publish import start_rejects
+
+    feed_files(f"{run_dir}/feed", [[submission("p1", 1), submission(" ", 2)], [submission("p2", 3)]])
+    feed = read_submissions(spark, f"{run_dir}/feed", streaming=True, max_files_per_trigger=1)
+    run_until_caught_up(start_rejects(feed, ["harborlights"], f"{run_dir}/rejected", f"{run_dir}/ck-r", NOW))
+    out = run_publish(spark, run_dir)
+    assert sorted(r.id for r in out.collect()) == ["p1", "p2"]
+    assert [(r.id, r.reason) for r in spark.read.parquet(f"{run_dir}/rejected").collect()] == [(" ", "no_id")]
