@@ -23,13 +23,17 @@ def to_bytes(text: Column | str) -> Column:
     return F.encode(F.col(text) if isinstance(text, str) else text, "UTF-8")
 
 
-def encode_json(*columns: Column | str) -> Column:
+def encode_json(*columns: Column | str, pretty: bool = False) -> Column:
     """One JSON object per row with the given columns as keys, in that order.
 
     Nulls are written as JSON null rather than left out, so a reader always
-    finds every key.
+    finds every key. `pretty` indents the object over several lines (the
+    values read back the same either way).
     """
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false"}
+    if pretty:
+        options["pretty"] = "true"
+    return F.to_json(F.struct(*columns), options)
 
 
 def parse_post(text: Column | str, schema: StructType = POST) -> Column:

@@ -49,9 +49,9 @@ def project_posts(df: DataFrame, keep: Iterable[str] = ("fetched_at",)) -> DataF
     )
 
 
-def encode_messages(posts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def encode_messages(posts: DataFrame, keep: Iterable[str] = (), pretty: bool = False) -> DataFrame:
     """UTF-8 JSON message bytes of projected posts, keys in the wire order, nulls kept."""
-    return posts.select(*keep, to_bytes(encode_json(*WIRE_FIELDS)).alias("value"))
+    return posts.select(*keep, to_bytes(encode_json(*WIRE_FIELDS, pretty=pretty)).alias("value"))
 
 
 def rejection_reason() -> Column:

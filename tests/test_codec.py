@@ -74,3 +74,13 @@ def test_encode_then_parse_gives_the_post_back(spark, posts):
         for c in WIRE_FIELDS:
             assert r["o_" + c] == r.p[c]
         assert list(json.loads(r.value.decode("utf-8")).keys()) == WIRE_FIELDS
+
+
+def test_pretty_messages_parse_to_the_same_post(spark):
+    df = spark.createDataFrame([("p1", 'say "hi"\n', None, -3, 0, "Café")], "id string, title string, author string, score int, num_comments int, subreddit string")
+    out = df.select(
+        to_bytes(encode_json(*WIRE_FIELDS, pretty=True)).alias("pretty"), to_bytes(encode_json(*WIRE_FIELDS)).alias("compact")
+    ).first()
+    assert b"\n" in out.pretty and json.loads(out.pretty.decode()) == json.loads(out.compact.decode())
+    parsed = df.select(to_bytes(encode_json(*WIRE_FIELDS, pretty=True)).alias("v")).select(parse_post(to_text("v")).alias("p")).first().p
+    assert (parsed.id, parsed.title, parsed.author, parsed.score, parsed.subreddit) == ("p1", 'say "hi"\n', None, -3, "Café")
