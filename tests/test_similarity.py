@@ -86,3 +86,69 @@ def test_components_of_a_long_chain(spark):
     labels = {r.node: r.label for r in connected_components(edges).collect()}
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(61))
     assert labels["z1"] == labels["z2"] == "z1"
+
+
+def test_whole_feed_clusters_and_pairs_equal_brute_force(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from postflow.plans import reports
+
+    folder = f"{data_root}/sf0.1"
+    if not os.path.isdir(folder):
+        import pytest
+
+        pytest.skip("no sf0.1 tables")
+    posts = reports.latest_snapshot_per_post(spark, folder).select("id", "title").collect()
+    titles = {r.id: r.title for r in posts}
+    sets = {i: frozenset(terms(t)) for i, t in titles.items()}
+    parent = {i: i for i in titles}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    def key(t):
+        t = unicodedata.normalize("NFKC", t).lower().replace("\u200b", "")
+        return " ".join(regex.split("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+", t)).strip(" ")
+
+    by_key = defaultdict(list)
+    for i, t in titles.items():
+        by_key[key(t)].append(i)
+    for group in by_key.values():
+        for x in group[1:]:
+            union(group[0], x)
+    index = defaultdict(list)
+    for i, s in sets.items():
+        if len(s) >= 5:
+            for term in s:
+                index[term].append(i)
+    pairs = {}
+    for i, s in sets.items():
+        if len(s) < 5:
+            continue
+        seen = set()
+        for term in s:
+            # Very common terms are skipped as probes; every qualifying pair here
+            # also shares a rarer term, which keeps this check fast.
+            if len(index[term]) < 3000:
+                seen.update(index[term])
+        for j in seen:
+            if j > i and len(s & sets[j]) / len(s | sets[j]) >= 0.8:
+                pairs[(i, j)] = len(s & sets[j]) / len(s | sets[j])
+                union(i, j)
+    groups = defaultdict(list)
+    for i in titles:
+        groups[find(i)].append(i)
+    want = {i: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for i in g}
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in reports.repost_clusters(spark, folder).collect()}
+    assert got == want and len(want) > 0
+    got_pairs = {(r.id_a, r.id_b): r.jaccard for r in reports.near_duplicate_titles(spark, folder).collect()}
+    assert set(got_pairs) == set(pairs)
