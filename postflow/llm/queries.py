@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import fingerprints, mixing, neighbours, secrets, sharding
-from postflow.session import read_table
+from postflow.llm import bpe, fingerprints, idfiles, lines, lmscore, mixing, neardup, neighbours, secrets, sharding, toxicity
+from postflow.session import read_table, run_folder
 
 
 def _blocks(spark: SparkSession) -> int:
@@ -67,3 +69,76 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
         fingerprints.likeness(F.col("fp"), F.col("next.fp")).alias("near_next"),
     )
+
+
+def encode_bpe(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests."""
+    definition = vocabulary_file(vocabulary)
+    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, folder, "documents"), definition), definition)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def vocabulary_file(path: str | None = None) -> str:
+    """Content of a vocabulary file, by default byte_bpe_50k.json in $TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that describe every document, and whether it is worth keeping."""
+    documents = read_table(spark, folder, "documents")
+    judged = lines.judge_documents(documents, lines.train(documents, read_table(spark, folder, "labels")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & F.col("mostly_content")).alias("kept"),
+        "content_share",
+    )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document lies in the fold that no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is by models of six sevenths of the documents."""
+    scored = lmscore.score_documents(read_table(spark, folder, "documents"), ~_held_out(7, 2))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    found = neardup.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a network that learned from four fifths of the labels."""
+    documents = read_table(spark, folder, "documents")
+    network = toxicity.train(documents, read_table(spark, folder, "labels"), ~_held_out(5, 0))
+    return toxicity.score_documents(documents, network).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def write_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all token ids to compressed files and report each document as read from them."""
+    target = run_folder(spark, "token-ids")
+    definition = vocabulary_file(vocabulary)
+    idfiles.write_ids(read_table(spark, folder, "documents"), definition, target)
+    alphabet = bpe.tokenizer(definition).size
+    return idfiles.read_ids(spark, target, alphabet).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
