@@ -8,9 +8,7 @@ candidate pairs come only from shared rare prefix terms and pass a size filter
 before their exact Jaccard is computed.
 
 Repost clusters are connected components of a graph whose edges are stars
-(each post to its group's representative) plus verified near-duplicate links,
-found by min-label propagation with pointer jumping; lineage is cut by
-checkpointing every round to the session's checkpoint folder.
+(each post to its group's representative) plus verified near-duplicate links.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.components import connected_components
 from postflow.operators.titles import with_title_forms
 from postflow.session import shared_root
 
@@ -93,36 +92,6 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = THRESHOLD, min_ter
     return across.unionByName(within)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) with label the smallest node of its component.
-
-    `edges` has string columns src and dst. Each round takes, per node, the
-    smallest label among itself and its neighbours, then jumps every label to
-    its own label; rounds stop once no label changes.
-    """
-    shared_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        via = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        proposed = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        hops = proposed.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
-        jumped = (
-            proposed.join(hops, proposed["label"] == hops["hop"], "left")
-            .select("node", F.least("label", F.coalesce("hop_label", "label")).alias("label"))
-            .checkpoint()
-        )
-        before = labels.select("node", F.col("label").alias("old_label"))
-        changed = jumped.join(before, "node").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def repost_clusters(posts: DataFrame, threshold: float = THRESHOLD, min_terms: int = MIN_TERMS) -> DataFrame:
     """Posts in clusters of at least two, linked by equal title_key or near-identical terms."""
     members = term_sets(posts, min_terms).persist(StorageLevel.MEMORY_AND_DISK)

@@ -6,7 +6,8 @@ import unicodedata
 import regex
 from pyspark.sql import functions as F
 
-from postflow.operators.similarity import connected_components, near_duplicate_pairs, repost_clusters
+from postflow.operators.components import connected_components
+from postflow.operators.similarity import near_duplicate_pairs, repost_clusters
 
 TITLES = {
     "a1": "alpha beta gamma delta epsilon zeta",
@@ -152,3 +153,14 @@ def test_whole_feed_clusters_and_pairs_equal_brute_force(spark, data_root):
     assert got == want and len(want) > 0
     got_pairs = {(r.id_a, r.id_b): r.jaccard for r in reports.near_duplicate_titles(spark, folder).collect()}
     assert set(got_pairs) == set(pairs)
+
+
+def test_a_long_path_is_one_component(spark):
+    names = [f"{i:03d}" for i in range(200)]
+    order = [names[0], *reversed(names[1:])]
+    path = spark.createDataFrame(list(zip(order, order[1:])), "src string, dst string")
+    assert {(r.node, r.label) for r in connected_components(path).collect()} == {(n, "000") for n in names}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
