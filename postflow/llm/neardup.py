@@ -8,7 +8,7 @@ once in about 1,300 times.
 
 Documents with equal sets are one representative throughout. Within a table entry, the
 members are compared with pivots, not with each other: first with the member found in the
-largest entries, then with twice as many in every round, until an entry's members are one
+largest entries, then with eight times as many in every round, until an entry's members are one
 component or have all been compared. No entry is cut off, and a large group of near copies
 costs one comparison each.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from postflow.llm.small import attach, checkpointed
 from postflow.llm.textbytes import LOWER, Texts, mixed, slices, span_hashes
 from postflow.operators.components import connected_components
+from postflow.session import written
 
 SHINGLE = 5
 COLLECTIONS, HASHES = 12, 2
@@ -130,15 +131,15 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT)
 
 def link_representatives(documents: DataFrame, representatives: DataFrame) -> DataFrame:
     """(node, label): components of similar representatives, label the smallest."""
-    entries = checkpointed(table_entries(representatives))
-    weights = entries.groupBy("rep").agg(F.sum("members").alias("weight"))
-    involved = checkpointed(weights)
+    entries = written(table_entries(representatives), "entries")
+    involved = written(entries.groupBy("rep").agg(F.sum("members").alias("weight")), "involved")
     ids = involved.select(F.col("rep").alias("involved"))
     chosen = attach(documents.select("doc_id", "text"), ids, F.col("doc_id") == F.col("involved"), "left_semi")
-    sets = checkpointed(shingle_sets(chosen).dropDuplicates(["doc_id"]))
+    sets = written(shingle_sets(chosen).dropDuplicates(["doc_id"]), "shingles")
     # A member's rank in its entry: the one in the largest entries is the first pivot.
     order = Window.partitionBy("entry").orderBy(F.desc("weight"), "rep")
-    open_entries = checkpointed(entries.join(involved, "rep").select("entry", "rep", F.row_number().over(order).alias("turn")))
+    open_entries = entries.join(involved, "rep").select("entry", "rep", F.row_number().over(order).alias("turn"))
+    open_entries = written(open_entries, "open-entries")
     links = None
     labels = involved.select(F.col("rep").alias("node"), F.col("rep").alias("label"))
     done, pivots = 0, 1
@@ -150,16 +151,16 @@ def link_representatives(documents: DataFrame, representatives: DataFrame) -> Da
         apart = (F.col("label") != F.col("dst_label")) & (F.col("turn") > F.col("dst_turn"))
         pairs = placed.join(new, "entry").filter(apart).select(F.col("rep").alias("src"), "dst").distinct()
         found = verified(pairs, sets)
-        links = checkpointed(found if links is None else links.unionByName(found))
+        links = written(found if links is None else links.unionByName(found), "similar")
         own = involved.select(F.col("rep").alias("node"))
         known = connected_components(links)
-        labels = checkpointed(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
-        done, pivots = done + pivots, 2 * pivots
+        labels = written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
+        done, pivots = done + pivots, 8 * pivots
         placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
         unsettled = placed.groupBy("entry").agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.max("turn").alias("last")
         ).filter((F.col("low") != F.col("high")) & (F.col("last") > done + 1))
-        open_entries = checkpointed(open_entries.join(unsettled.select("entry"), "entry", "left_semi"))
+        open_entries = written(open_entries.join(unsettled.select("entry"), "entry", "left_semi"), "open-entries")
     return labels
 
 

@@ -42,6 +42,15 @@ class Texts:
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
         return cls(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def cut(self, size: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
+        """Runs of about `size` bytes, each with the number of its first text."""
+        at = 0
+        while at < len(self):
+            end = max(at + 1, int(np.searchsorted(self.offsets, self.offsets[at] + size, "right")) - 1)
+            offsets = self.offsets[at : end + 1]
+            yield at, Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+            at = end
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First byte, end and text number of every word."""
         inside = np.zeros(len(self.data) + 1, bool)
@@ -68,12 +77,8 @@ class Texts:
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches with a `text` column into runs of about `size` bytes, at least one row."""
     for batch in batches:
-        offsets = Texts.column(batch.column("text")).offsets
-        at = 0
-        while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
-            yield batch.slice(at, end - at)
-            at = end
+        for at, texts in Texts.column(batch.column("text")).cut(size):
+            yield batch.slice(at, len(texts))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from postflow.llm.neardup import shingles
 from postflow.llm.small import attach, checkpointed
-from postflow.llm.textbytes import LOWER, Texts, mixed, slices, span_hashes
+from postflow.llm.textbytes import LOWER, Texts, slices, span_hashes
 
 WINDOW, STRIDE = 32, 16
 STATES = 8
-TRIPLES = 1 << 16  # buckets of character triples
+TRIPLES = 1 << 16  # buckets of character triples, a 16-bit number
 TOGETHER = 4096  # windows scored at once
 _INPUTS = 3
 
@@ -42,10 +42,10 @@ def _codes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         first += (first < last) & ~letters[np.minimum(first, len(data) - 1)]
         last -= (first < last) & ~letters[last - 1]
     words = span_hashes(data, first, last)
-    triple = data.astype(np.uint64)
-    triple[1:] += data[:-1].astype(np.uint64) << np.uint64(8)
-    triple[2:] += data[:-2].astype(np.uint64) << np.uint64(16)
-    return words, owner, starts, ends, (mixed(triple) % np.uint64(TRIPLES)).astype(np.int64)
+    triple = data.astype(np.uint32)
+    triple[1:] += data[:-1].astype(np.uint32) << 8
+    triple[2:] += data[:-2].astype(np.uint32) << 16
+    return words, owner, starts, ends, (triple * np.uint32(0x9E3779B1) >> 16).astype(np.uint16)
 
 
 def _windows(owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,7 +155,8 @@ def _gradients(w: dict, x: np.ndarray, on: np.ndarray, truth: np.ndarray) -> dic
 
 def _fresh(texts: Texts) -> np.ndarray:
     """Texts that are no copies of earlier ones; copies would make their words look telling."""
-    found, of = shingles(texts)
+    parts = [(found, of + at) for at, part in texts.cut() for found, of in [shingles(part)]]
+    found, of = (np.concatenate(x) for x in zip(*parts))
     seen = np.ones(len(found), bool)
     seen[np.unique(found, return_index=True)[1]] = False
     return 2 * np.bincount(of, seen, len(texts)) <= np.bincount(of, minlength=len(texts))
@@ -168,11 +169,14 @@ class _Odds:
     """
 
     def __init__(self, buckets: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> None:
-        pairs = np.unique(owner.astype(np.int64) * size + buckets)
-        bad, held = toxic[pairs // size], pairs % size
         self.ratio = (~toxic).sum() / toxic.sum()
-        self.toxic = np.bincount(held[bad], minlength=size)
-        self.other = np.bincount(held[~bad], minlength=size)
+        self.toxic, self.other = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        cuts = np.searchsorted(owner, np.arange(0, len(toxic) + 100, 100))
+        for start, end in zip(cuts, cuts[1:]):
+            pairs = np.unique(owner[start:end].astype(np.int64) * size + buckets[start:end])
+            bad, held = toxic[pairs // size], pairs % size
+            self.toxic += np.bincount(held[bad], minlength=size)
+            self.other += np.bincount(held[~bad], minlength=size)
 
     def _of(self, toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.log((toxic + 1) * self.ratio / (other + self.ratio)).astype(np.float32)
@@ -193,16 +197,27 @@ def fit(texts: Texts, toxic: np.ndarray, toxic_share: float, steps: int = 250, b
     network = ToxicityNetwork()
     if not toxic.any() or toxic.all():
         return network
-    words, owner, starts, ends, triples = _codes(texts)
+    parts = [(at, *_codes(part)) for at, part in texts.cut()]
+    words, owner = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] + p[0] for p in parts])
     network.words, words = np.unique(words, return_inverse=True)
     word_odds = _Odds(words, owner, toxic, len(network.words))
-    inside = np.repeat(owner, ends - starts)
-    bytes_of = np.arange(len(inside)) - np.repeat(np.cumsum(ends - starts) - (ends - starts), ends - starts) + np.repeat(starts, ends - starts)
-    character_odds = _Odds(triples[bytes_of], inside, toxic, TRIPLES)
+    spelling = []
+    for at, _, of, starts, ends, triples in parts:
+        inside = np.zeros(len(triples) + 1, np.int8)
+        inside[starts] += 1
+        np.subtract.at(inside, ends, 1)
+        spelling.append((np.flatnonzero(np.cumsum(inside[:-1])), np.repeat((of + at).astype(np.int32), ends - starts)))
+    character_odds = _Odds(
+        np.concatenate([p[5][bytes_of] for p, (bytes_of, _) in zip(parts, spelling)]), np.concatenate([of for _, of in spelling]), toxic, TRIPLES
+    )
     network.word_odds, network.character_odds = word_odds.table(), character_odds.table()
-    spelled = np.zeros(len(triples), np.float32)
-    spelled[bytes_of] = character_odds.without_own(triples[bytes_of], toxic[inside])
-    inputs = _inputs(word_odds.without_own(words, toxic[owner]), spelled, starts, ends)
+    own_words, inputs, done = word_odds.without_own(words, toxic[owner]), [], 0
+    for (_, _, of, starts, ends, triples), (bytes_of, text_of) in zip(parts, spelling):
+        spelled = np.zeros(len(triples), np.float32)
+        spelled[bytes_of] = character_odds.without_own(triples[bytes_of], toxic[text_of])
+        inputs.append(_inputs(own_words[done : done + len(of)], spelled, starts, ends))
+        done += len(of)
+    inputs = np.concatenate(inputs)
     place, exists, of = _windows(owner, len(texts))
     suspicion = np.where(exists, inputs[place, 0], -9).max(1)
     order = np.lexsort((-suspicion, of))
