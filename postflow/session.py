@@ -49,3 +49,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of `job`."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as a table in a new folder under the shared root, and read from there.
+
+    Unlike a checkpoint this also cuts what the optimizer knows about the rows, which grows
+    with every round of a loop, and tells it how large the table is. The folder stays.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
