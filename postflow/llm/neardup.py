@@ -156,11 +156,10 @@ def link_representatives(documents: DataFrame, representatives: DataFrame) -> Da
         known = connected_components(links)
         labels = written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
         done, pivots = done + pivots, 8 * pivots
-        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
-        unsettled = placed.groupBy("entry").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.max("turn").alias("last")
-        ).filter((F.col("low") != F.col("high")) & (F.col("last") > done + 1))
-        open_entries = written(open_entries.join(unsettled.select("entry"), "entry", "left_semi"), "open-entries")
+        whole = Window.partitionBy("entry")
+        unsettled = (F.min("label").over(whole) != F.max("label").over(whole)) & (F.max("turn").over(whole) > done + 1)
+        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep").withColumn("unsettled", unsettled)
+        open_entries = written(placed.filter("unsettled").select("entry", "rep", "turn"), "open-entries")
     return labels
 
 
