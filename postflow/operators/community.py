@@ -135,19 +135,18 @@ def feed_quality_summary(feed: DataFrame) -> DataFrame:
     """Per community as spelled in the feed: rows, posts, exact repeats, rows
     without author, and rows fetched more than a day after creation.
 
-    Whole-row copies are told apart by a SHA-256 digest of the row, so the
-    shuffle carries a digest instead of titles and bodies.
+    Rows of one post with the same fetch time are copies of each other, so the
+    shuffle carries neither titles nor bodies.
     """
-    digest = F.sha2(F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"}), 256)
     per_copy = (
         feed.select(
             F.col("subreddit.display_name").alias("subreddit"),
             "id",
-            digest.alias("_row"),
+            "fetched_at",
             (F.col("author").isNull() | F.col("author.name").isNull()).alias("_no_author"),
             (F.col("fetched_at") > F.col("created_utc") + F.expr("INTERVAL 24 HOURS")).alias("_late"),
         )
-        .groupBy("subreddit", "id", "_row", "_no_author", "_late")
+        .groupBy("subreddit", "id", "fetched_at", "_no_author", "_late")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     return per_copy.groupBy("subreddit").agg(

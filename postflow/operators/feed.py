@@ -91,10 +91,10 @@ def first_snapshots(df: DataFrame) -> DataFrame:
 def latest_snapshots(df: DataFrame) -> DataFrame:
     """One row per post id: its most recently fetched row, flattened.
 
-    author and subreddit are the nested names; n_snapshots counts the distinct
-    fetch times of the post. The newest row is picked by a rank-1 filter,
-    which Spark evaluates partially in every map task before the shuffle, so
-    each task sends at most one row per post, however often it was polled.
+    author and subreddit are the nested names. The newest row is picked by a
+    rank-1 filter, which Spark evaluates partially in every map task before the
+    shuffle, so each task sends at most one row per post, however often it was
+    polled.
     """
     flat = df.select(
         "id",
@@ -107,6 +107,10 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
         "over_18",
         "fetched_at",
     )
-    picked = first_per_key(flat, ["id"], [F.col("fetched_at").desc()])
-    counts = flat.groupBy("id").agg(F.count_distinct("fetched_at").alias("n_snapshots"))
-    return picked.join(counts, on="id").select(*flat.columns, "n_snapshots")
+    return first_per_key(flat, ["id"], [F.col("fetched_at").desc()])
+
+
+def latest_snapshots_counted(df: DataFrame) -> DataFrame:
+    """The latest snapshots with n_snapshots, the distinct fetch times of each post."""
+    counts = df.groupBy("id").agg(F.count_distinct("fetched_at").alias("n_snapshots"))
+    return latest_snapshots(df).join(counts, on="id")

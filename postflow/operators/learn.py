@@ -11,9 +11,9 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import nfkc_lower, title_terms
@@ -31,7 +31,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 COMMUNITY_TOKEN = "\u0001community="
 
 
-def adult_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 10) -> Pipeline:
+def adult_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 20) -> Pipeline:
     """Title terms plus one token for the community, hashed into a fixed feature
     space and IDF-weighted, into a logistic regression. Hashing keeps the model
     size fixed however many communities and terms there are, and no vocabulary
@@ -68,39 +68,38 @@ def score_adult_posts(posts: DataFrame) -> DataFrame:
     return scored.select("id", vector_to_array("probability")[1].alias("p_over_18"))
 
 
-def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 10, vocab_size: int = 5000, seed: int = 7) -> DataFrame:
+def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 20, num_features: int = 1 << 15, seed: int = 7) -> DataFrame:
     """Assign each post the dominant LDA topic of its title.
 
-    Returns (id, subreddit, title, topic, topic_weight, topic_terms), where
-    topic_terms are the five highest-weighted terms of the topic; a title with
-    no term of the vocabulary gets null topic columns.
+    Returns (id, subreddit, title, topic, topic_weight, topic_terms), where topic_terms are
+    the five terms found most often in the topic's titles. Every term is hashed into a fixed
+    feature space and every iteration reads all titles, so only a title without any term
+    beside stop words gets null topic columns.
     """
     data = _with_terms(posts.select("id", "subreddit", "title"))
     tokens = StopWordsRemover(inputCol="terms", outputCol="tokens").transform(data)
-    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size, minDF=2).fit(tokens)
-    counted = cv.transform(tokens)
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_features).transform(tokens)
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
+        lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=1.0).fit(counted)
     finally:
-        tokens.unpersist()
-    vocab = cv.vocabulary
-    described = lda.describeTopics(5).collect()
-    spark = posts.sparkSession
-    topic_terms = spark.createDataFrame(
-        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
-        "topic int, topic_terms array<string>",
-    )
+        counted.unpersist()
     dist = vector_to_array(F.col("topicDistribution"))
     top = F.array_max(dist)
-    # A title with no vocabulary term has an all-zero distribution and no topic.
+    has_terms = F.size("tokens") > 0
     assigned = lda.transform(counted).select(
         "id",
         "subreddit",
         "title",
-        F.when(top > 0, F.array_position(dist, top) - 1).cast("int").alias("topic"),
-        F.when(top > 0, top).alias("topic_weight"),
+        "tokens",
+        F.when(has_terms, F.array_position(dist, top) - 1).cast("int").alias("topic"),
+        F.when(has_terms, top).alias("topic_weight"),
     )
-    return assigned.join(F.broadcast(topic_terms), "topic", "left").select(
+    uses = assigned.select("topic", F.explode("tokens").alias("term")).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
+    ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n").desc(), "term")))
+    top_terms = ranked.where("rank <= 5").groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("best"))
+    # One row per topic, k at most.
+    described = F.broadcast(top_terms.select("topic", F.col("best.term").alias("topic_terms")))
+    return assigned.drop("tokens").join(described, "topic", "left").select(
         "id", "subreddit", "title", "topic", "topic_weight", "topic_terms"
     )

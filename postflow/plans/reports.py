@@ -58,7 +58,7 @@ def validate_feed_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_snapshot_per_post(spark: SparkSession, tables: str) -> DataFrame:
-    return _posts(spark, tables)
+    return feed.latest_snapshots_counted(_feed(spark, tables))
 
 
 def snapshot_score_deltas(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,4 +56,7 @@ def stop_after_batches(query: StreamingQuery, n_batches: int, timeout_s: float =
         if len(done) >= n_batches or not query.isActive:
             break
         time.sleep(0.2)
+    else:
+        query.stop()
+        raise TimeoutError(f"fewer than {n_batches} micro-batches within {timeout_s:g} s")
     query.stop()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postflow.operators.feed import (
     filter_subreddits,
     first_snapshots,
-    latest_snapshots,
+    latest_snapshots_counted,
     project_posts,
     validate_feed_rows,
 )
@@ -41,7 +41,7 @@ def test_snapshots_pick_first_and_latest(spark):
     rows = [row("1", 5, score=5), row("1", 1, score=1), row("1", 1, score=1), row("1", 3, score=3), row("2", 2, score=9)]
     df = feed(spark, rows)
     first = {r.id: r.score for r in first_snapshots(df).collect()}
-    latest = {r.id: (r.score, r.n_snapshots) for r in latest_snapshots(df).collect()}
+    latest = {r.id: (r.score, r.n_snapshots) for r in latest_snapshots_counted(df).collect()}
     assert first == {"1": 1, "2": 9}
     assert latest == {"1": (5, 3), "2": (9, 1)}
 
