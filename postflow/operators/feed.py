@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.codec import encode_json, to_bytes
+from postflow.functions.text import WHITE_SPACE_CLASS
 from postflow.operators.pick import first_per_key
 from postflow.schemas import SUBMISSION, WIRE_FIELDS
 
@@ -59,7 +60,7 @@ def rejection_reason() -> Column:
 
     The first matching reason wins: no id, no community, no fetch time.
     """
-    blank = r"^\s*$"
+    blank = f"^{WHITE_SPACE_CLASS}*$"
     return (
         F.when(F.col("id").isNull() | F.col("id").rlike(blank), F.lit("no_id"))
         .when(

@@ -1,5 +1,7 @@
 """Message codecs: permissive parse cases, UTF-8 decoding and the encode/parse round trip."""
 
+import codecs
+import itertools
 import json
 
 from hypothesis import given, settings
@@ -27,6 +29,8 @@ CASES = [
     (b'{"id":7,"title":{"a":1}}', {"id": "7", "title": '{"a":1}'}),
     (b'{"ID":"a"}', {}),
     (b'{"id":"a","id":"b"}', {"id": "b"}),
+    (b'{"id":"a","score":5,"score":"x"}', {"id": "a"}),
+    (b'{"id":"a","score":"x","score":5}', {"id": "a", "score": 5}),
     (b"{'id':'a'}", {"id": "a"}),
     (b'{"id":"a"} {"id":"b"}', {"id": "a"}),
     (b'{"id":"a\xff"}', {"id": "a\ufffd"}),
@@ -59,6 +63,22 @@ def test_decode_keeps_text_and_counts_bytes(spark):
     assert [r.n for r in out] == [3, 12, 0, None]
 
 
+def _decoded(value: bytes) -> str:
+    """Python's reading, with one replacement for every byte outside a sequence."""
+    return value.decode("utf-8", "each-byte")
+
+
+codecs.register_error("each-byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
+
+def test_every_stray_byte_is_replaced_on_its_own(spark):
+    pieces = [b"a", "é".encode(), "€".encode(), "😀".encode(), b"\xe2\x82", b"\xf0\x9f\x98", b"\x80", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf5", b"\n"]
+    values = [b"".join(p) for n in (1, 2, 3) for p in itertools.product(pieces, repeat=n)] + [b"\xe2\x82" * 50_000]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    got = {r.i: r.t for r in df.select("i", to_text("value").alias("t")).collect()}
+    assert got == {i: _decoded(v) for i, v in enumerate(values)}
+
+
 text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40))
 ints = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
 
