@@ -11,30 +11,24 @@ def delivery_report(sent: DataFrame, landed: DataFrame) -> DataFrame:
 
     Sends and messages match on exact (topic, value) bytes, copies counted:
     with s sends and l landed copies of a payload, all l are delivered in their
-    partitions and max(s - l, 0) failed. Both sides are aggregated to one row
-    per payload (per partition for landed copies) before they are joined.
+    partitions and max(s - l, 0) failed. Both tables are read once and counted
+    together by payload digest, first per partition, so that a payload sent very
+    often is a few rows by the time its counts meet.
     """
-    sends = sent.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(F.count(F.lit(1)).alias("s"))
-    copies = (
-        landed.where(F.col("value").isNotNull())
-        .groupBy("topic", "value", "partition")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .join(sends.select("topic", "value"), on=["topic", "value"], how="left_semi")
-    )
-    delivered = copies.groupBy("topic", "partition").agg(F.sum("c").cast("bigint").alias("n_messages"))
-    landed_total = copies.groupBy("topic", "value").agg(F.sum("c").alias("l"))
-    failed = (
-        sends.join(landed_total, on=["topic", "value"], how="left")
-        .select("topic", F.greatest(F.col("s") - F.coalesce("l", F.lit(0)), F.lit(0)).alias("f"))
-        .groupBy("topic")
-        .agg(F.sum("f").cast("bigint").alias("n_messages"))
+    payload = ["topic", F.sha2("value", 256).alias("payload")]
+    no_partition = F.lit(None).cast("int").alias("partition")
+    sends = sent.where(F.col("value").isNotNull()).select(*payload, no_partition, F.lit(1).alias("s"), F.lit(0).alias("l"))
+    copies = landed.where(F.col("value").isNotNull()).select(*payload, "partition", F.lit(0).alias("s"), F.lit(1).alias("l"))
+    counted = sends.unionByName(copies).groupBy("topic", "payload", "partition").agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
+    per_payload = counted.groupBy("topic", "payload").agg(
+        F.sum("s").alias("s"),
+        F.sum("l").alias("l"),
+        F.collect_list(F.when(F.col("l") > 0, F.struct("partition", F.lit("delivered").alias("status"), F.col("l").alias("n")))).alias("landed"),
     )
+    failed = F.struct(no_partition, F.lit("failed").alias("status"), F.greatest(F.col("s") - F.col("l"), F.lit(0)).alias("n"))
+    outcomes = per_payload.where("s > 0").select("topic", F.inline(F.concat("landed", F.array(failed))))
     return (
-        delivered.select("topic", "partition", F.lit("delivered").alias("status"), "n_messages")
-        .unionByName(
-            failed.select("topic", F.lit(None).cast("int").alias("partition"), F.lit("failed").alias("status"), "n_messages")
-        )
-        .where(F.col("n_messages") > 0)
+        outcomes.where("n > 0").groupBy("topic", "partition", "status").agg(F.sum("n").cast("bigint").alias("n_messages"))
     )
 
 

@@ -62,17 +62,21 @@ order is strict. Both scans run in time blocks, so a very active
 
 
 def snapshot_score_deltas(feed: DataFrame) -> DataFrame:
-    """Change of score and comments between consecutive snapshots of each post."""
-    snaps = feed.select("id", "fetched_at", "score", "num_comments").distinct()
-    with_prev = previous_in_order(snaps, ["id"], "fetched_at", carry=["score", "num_comments"])
-    hours = (F.unix_micros("fetched_at") - F.unix_micros("prev_fetched_at")).cast("double") / 3.6e9
-    return with_prev.select(
+    """Change of score and comments between consecutive snapshots of each post.
+
+    A post is polled a few times only, so its snapshots fit one task; one shuffle
+    by post serves both the removal of copies and the order.
+    """
+    snaps = feed.select("id", "fetched_at", "score", "num_comments").repartition("id").distinct()
+    order = Window.partitionBy("id").orderBy("fetched_at")
+    hours = (F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(order))).cast("double") / 3.6e9
+    return snaps.select(
         "id",
         "fetched_at",
         "score",
         "num_comments",
-        (F.col("score") - F.col("prev_score")).cast("int").alias("score_delta"),
-        (F.col("num_comments") - F.col("prev_num_comments")).cast("int").alias("comments_delta"),
+        (F.col("score") - F.lag("score").over(order)).cast("int").alias("score_delta"),
+        (F.col("num_comments") - F.lag("num_comments").over(order)).cast("int").alias("comments_delta"),
         hours.alias("hours_since_prev"),
     )
 
