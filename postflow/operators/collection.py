@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.codec import utc_day
-from postflow.operators.messages import parsed_fields
+from postflow.operators.messages import POSITION, parsed_fields
 from postflow.operators.pick import first_per_key
 from postflow.schemas import POST_FIELDS
 
@@ -39,7 +39,7 @@ def upsert_posts(messages: DataFrame, stored: DataFrame, topic: str = "reddit")
 
     Ids found in the topic take their newest message (timestamp, partition,
     offset); the others keep their newest stored document. Messages without id
-    are left out.
+    are left out; `messages_without_id` has them.
     """
     parsed = parsed_fields(
         messages.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "value")
@@ -54,6 +54,12 @@ def upsert_posts(messages: DataFrame, stored: DataFrame, topic: str = "reddit")
     return from_topic.select(*POST_FIELDS, "source").unionByName(kept)
 
 
+def messages_without_id(messages: DataFrame, topic: str = "reddit") -> DataFrame:
+    """Position and payload of the topic's messages that name no post."""
+    rows = messages.where(F.col("topic") == topic).select(*POSITION, "value")
+    return parsed_fields(rows).where(F.col("id").isNull()).select(*POSITION, "value")
+
+
 def collection_topic_reconciliation(messages: DataFrame, stored: DataFrame, topic: str = "reddit") -> DataFrame:
     """Per post id: copies in the topic versus documents in the collection, with a status."""
     in_topic = (
@@ -116,13 +122,19 @@ def export_frame(stored: DataFrame) -> DataFrame:
 def write_by_subreddit_and_day(exported: DataFrame, path: str) -> None:
     """Overwrite `path` with one folder per (subreddit, day).
 
+    Folder names cannot tell an empty name from a missing one, so the folders
+    are named by `community` ("r-" and the name) and `processing_day`, and the
+    files keep both columns as they are.
+
     A rebalance on (subreddit, day) lets adaptive execution size the write
     tasks: small folders share a task, and a busy community-day is split over
     several tasks instead of landing in one.
     """
     (
         exported.hint("rebalance", "subreddit", "day")
+        .withColumn("community", F.concat(F.lit("r-"), F.col("subreddit")))
+        .withColumn("processing_day", F.col("day"))
         .write.mode("overwrite")
-        .partitionBy("subreddit", "day")
+        .partitionBy("community", "processing_day")
         .parquet(path)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from postflow.operators import collection as coll
 from postflow.operators import community, delivery, feed, learn, messages, similarity, timeline, titles
 from postflow.plans.ingest import as_documents
+from postflow.plans.publish import MAIN_TOPIC, file_publisher
 from postflow.session import read_table, run_folder
 from postflow.sources.collection import read_collection, write_collection
 
@@ -43,9 +44,14 @@ def encode_post_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_feed_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected feed rows with their reason, also written to a rejects folder."""
-    _, rejected = feed.validate_feed_rows(_feed(spark, tables))
-    run = run_folder(spark, "rejects")
+    """Rejected feed rows with their reason.
+
+    They are written to a rejects folder; the valid rows are published to a
+    topic folder beside it.
+    """
+    valid, rejected = feed.validate_feed_rows(_feed(spark, tables))
+    run = run_folder(spark, "validated")
+    file_publisher(MAIN_TOPIC, f"{run}/topic")(feed.encode_messages(feed.project_posts(valid)), 0)
     write_collection(rejected, "file", f"{run}/rejected", mode="overwrite")
     schema = T.StructType(
         [
@@ -238,9 +244,13 @@ def normalize_collection_timestamps(spark: SparkSession, tables: str) -> DataFra
 
 
 def upsert_posts_into_collection(spark: SparkSession, tables: str) -> DataFrame:
-    """The collection merged with the main topic by post id, written to a new folder."""
+    """The collection merged with the main topic by post id, written to a new folder.
+
+    Messages that name no post are set aside in a folder beside it.
+    """
     run = run_folder(spark, "upsert")
     merged = coll.upsert_posts(_messages(spark, tables), _stored(spark, tables))
+    write_collection(coll.messages_without_id(_messages(spark, tables)), "file", f"{run}/without-id", mode="overwrite")
     write_collection(merged, "file", f"{run}/collection", mode="overwrite")
     return read_collection(spark, f"{run}/collection", merged.schema)
 

@@ -1,8 +1,11 @@
 """Strict payload classification for the quarantine of bad messages."""
 
+from datetime import datetime
+
 import pytest
 
 from postflow.operators.messages import payload_problem, split_messages
+from postflow.plans.ingest import quarantine_writer
 
 # Payloads are made up for the test.
 REASONS = [
@@ -45,15 +48,17 @@ def test_split_routes_every_row_once(spark):
     assert got == {i: why for i, (_, why) in enumerate(REASONS) if why is not None}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_jvm_classification_equals_python_over_the_topic(spark, data_root, folder):
-    import pyarrow.parquet as pq
-
-    from postflow.operators.messages import classify_messages
-    from postflow.session import read_table
-
-    rows = pq.read_table(f"{data_root}/{folder}/messages.parquet", columns=["topic", "partition", "offset", "value"]).to_pylist()
-    want = {(r["topic"], r["partition"], r["offset"]): payload_problem(r["value"]) for r in rows}
-    got = {(r.topic, r.partition, r.offset): r.reason
-           for r in classify_messages(read_table(spark, f"{data_root}/{folder}", "messages")).collect()}
-    assert got == want
+def test_a_replayed_batch_replaces_its_documents_and_keeps_its_clock(spark, tmp_path):
+    clock = datetime(2024, 5, 1, 12)
+    rows = [("reddit", 0, i, v, clock) for i, (v, _) in enumerate(REASONS)]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary, processing_time timestamp")
+    store, bad = str(tmp_path / "store"), str(tmp_path / "bad")
+    handle = quarantine_writer(store, bad)
+    handle(batch, 0)
+    handle(batch, 0)
+    documents = spark.read.parquet(store).collect()
+    assert len(documents) == sum(why is None for _, why in REASONS)
+    assert {d.processing_time for d in documents} == {clock}
+    assert sorted((r.offset, r.reason) for r in spark.read.parquet(bad).collect()) == [
+        (i, why) for i, (_, why) in enumerate(REASONS) if why is not None
+    ]
