@@ -8,9 +8,10 @@ once in about 1,300 times.
 
 Documents with equal sets are one representative throughout. Within a table entry, the
 members are compared with pivots, not with each other: first with the member found in the
-largest entries, then with eight times as many in every round, until an entry's members are one
-component or have all been compared. No entry is cut off, and a large group of near copies
-costs one comparison each.
+largest entries. Members that this leaves apart, and whose shingles leave room for a similar
+partner, are then compared with eight times as many pivots in every round, until an entry's
+members are one component or all pairs that could join two have been compared. No entry is cut
+off, and a large group of near copies costs about one comparison each.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.small import attach, checkpointed
@@ -129,8 +130,38 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT)
     return both.filter(100 * common >= percent * union).select("src", "dst")
 
 
+def may_be_similar(common: Column, sizes: Column, percent: int = SIMILAR_PERCENT) -> Column:
+    """Whether two sets of `sizes` together are similar if they have `common` elements in common."""
+    return (100 + percent) * common >= percent * sizes
+
+
+def linkable(entries: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """`entries` with size and shared, without members that cannot be similar to another.
+
+    `size` counts a member's shingles, `shared` those that another document has as well.
+
+    Only shared shingles can be in an intersection, and the smallest member of an entry bounds
+    the smallest union.
+    """
+    members = sets.join(entries.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    held = members.select("doc_id", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    shared = held.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    sizes = members.select("doc_id", F.size("shingles").alias("size")).join(shared, "doc_id")
+    sized = entries.drop("size", "shared").join(sizes.withColumnRenamed("doc_id", "rep"), "rep")
+    smallest = F.min("size").over(Window.partitionBy("entry"))
+    partner = F.greatest(smallest, F.col("size") * percent / 100)
+    possible = may_be_similar(F.col("shared"), F.col("size") + F.col("partner"), percent)
+    return sized.withColumn("partner", partner).filter(possible).select(entries.columns)
+
+
 def link_representatives(documents: DataFrame, representatives: DataFrame) -> DataFrame:
-    """(node, label): components of similar representatives, label the smallest."""
+    """(node, label): components of similar representatives, label the smallest.
+
+    The component of an entry's first pivot is its core. Only members outside the core start
+    comparisons, with every pivot of another component. Components never part again, so two
+    members that end up apart have been compared when the later of them was a pivot.
+    """
     entries = written(table_entries(representatives), "entries")
     involved = written(entries.groupBy("rep").agg(F.sum("members").alias("weight")), "involved")
     ids = involved.select(F.col("rep").alias("involved"))
@@ -139,27 +170,41 @@ def link_representatives(documents: DataFrame, representatives: DataFrame) -> Da
     # A member's rank in its entry: the one in the largest entries is the first pivot.
     order = Window.partitionBy("entry").orderBy(F.desc("weight"), "rep")
     open_entries = entries.join(involved, "rep").select("entry", "rep", F.row_number().over(order).alias("turn"))
-    open_entries = written(open_entries, "open-entries")
+    # Sizes stay 0, which rules out no pair, until the first pivots have settled most entries.
+    unknown = {"size": F.lit(0), "shared": F.lit(0).cast("bigint")}
+    open_entries = written(open_entries.withColumns({"outside": F.col("turn") > 1, **unknown}), "open-entries")
     links = None
     labels = involved.select(F.col("rep").alias("node"), F.col("rep").alias("label"))
     done, pivots = 0, 1
     while not open_entries.isEmpty():
         placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
         new = placed.filter((F.col("turn") > done) & (F.col("turn") <= done + pivots)).select(
-            "entry", F.col("rep").alias("dst"), F.col("label").alias("dst_label"), F.col("turn").alias("dst_turn")
+            "entry",
+            F.col("rep").alias("dst"),
+            F.col("label").alias("dst_label"),
+            F.col("turn").alias("dst_turn"),
+            F.col("outside").alias("dst_outside"),
+            F.col("size").alias("dst_size"),
+            F.col("shared").alias("dst_shared"),
         )
-        apart = (F.col("label") != F.col("dst_label")) & (F.col("turn") > F.col("dst_turn"))
-        pairs = placed.join(new, "entry").filter(apart).select(F.col("rep").alias("src"), "dst").distinct()
+        # Of two members outside, the one with the later turn starts the comparison.
+        apart = (F.col("label") != F.col("dst_label")) & (~F.col("dst_outside") | (F.col("turn") > F.col("dst_turn")))
+        possible = may_be_similar(F.least("shared", "dst_shared"), F.col("size") + F.col("dst_size"))
+        pairs = placed.filter("outside").join(new, "entry").filter(apart & possible).select(F.col("rep").alias("src"), "dst").distinct()
         found = verified(pairs, sets)
         links = written(found if links is None else links.unionByName(found), "similar")
         own = involved.select(F.col("rep").alias("node"))
         known = connected_components(links)
         labels = written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
-        done, pivots = done + pivots, 8 * pivots
+        first, done, pivots = done == 0, done + pivots, 8 * pivots
         whole = Window.partitionBy("entry")
-        unsettled = (F.min("label").over(whole) != F.max("label").over(whole)) & (F.max("turn").over(whole) > done + 1)
-        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep").withColumn("unsettled", unsettled)
-        open_entries = written(placed.filter("unsettled").select("entry", "rep", "turn"), "open-entries")
+        core = F.max(F.when(~F.col("outside"), F.col("label"))).over(whole)
+        unsettled = (F.min("label").over(whole) != F.max("label").over(whole)) & (F.max("turn").over(whole) > done)
+        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
+        placed = placed.withColumns({"outside": ~F.col("label").eqNullSafe(core), "unsettled": unsettled})
+        open_entries = written(placed.filter("unsettled").select(open_entries.columns), "open-entries")
+        if first:
+            open_entries = written(linkable(open_entries, sets), "linkable-entries")
     return labels
 
 
