@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.operators import collection as coll
-from postflow.operators import community, delivery, feed, learn, messages, similarity, timeline, titles
+from postflow.operators import community, delivery, feed, learn, messages, recovery, similarity, timeline, titles
 from postflow.plans.ingest import as_documents
 from postflow.plans.publish import MAIN_TOPIC, file_publisher
-from postflow.session import read_table, run_folder
+from postflow.session import read_table, run_folder, written
 from postflow.sources.collection import read_collection, write_collection
 
 FILTER_NAMES = ("harborlights", "QUILLANDINK")
@@ -224,6 +224,18 @@ def delivery_report(spark: SparkSession, tables: str) -> DataFrame:
     return delivery.delivery_report(read_table(spark, tables, "send_log"), _messages(spark, tables))
 
 
+def republish_failed_sends(spark: SparkSession, tables: str) -> DataFrame:
+    """Payloads that never reached the main topic, sent again to a topic folder of this run."""
+    sent = read_table(spark, tables, "send_log").where(F.col("topic") == MAIN_TOPIC)
+    failed = written(recovery.failed_sends(sent, _messages(spark, tables)), "failed-sends")
+    file_publisher(MAIN_TOPIC, f"{run_folder(spark, 'republished')}/topic")(failed, 0)
+    return failed
+
+
+def ingest_consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
+    return recovery.consumer_lag(read_table(spark, tables, "ingest_offsets"), _messages(spark, tables))
+
+
 # --- collection -----------------------------------------------------------------
 
 
@@ -273,3 +285,23 @@ def export_collection_by_subreddit(spark: SparkSession, tables: str) -> DataFram
     exported = coll.export_frame(_stored(spark, tables))
     coll.write_by_subreddit_and_day(exported, f"{run}/export")
     return read_collection(spark, f"{run}/export", exported.schema).select(*exported.columns)
+
+
+def recover_lost_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that the ingest passed without storing them, appended to a collection folder.
+
+    With that folder part of the collection, a second run finds nothing to recover.
+    """
+    offsets = read_table(spark, tables, "ingest_offsets")
+    lost = recovery.lost_documents(_messages(spark, tables), offsets, _stored(spark, tables))
+    run = run_folder(spark, "recovered")
+    write_collection(lost, "file", f"{run}/collection", mode="append")
+    return read_collection(spark, f"{run}/collection", lost.schema)
+
+
+def refresh_collection_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The collection with scores from the newest polls, rewritten to a new folder."""
+    refreshed = recovery.refreshed_scores(_stored(spark, tables), _feed(spark, tables))
+    run = run_folder(spark, "refreshed")
+    write_collection(refreshed, "file", f"{run}/collection", mode="overwrite")
+    return read_collection(spark, f"{run}/collection", refreshed.schema)

@@ -13,7 +13,7 @@ import pytest
 from postflow.compare import diff_frames
 from postflow.plans import oracles, reports
 
-TABLES = ["submissions", "messages", "send_log", "stored_posts", "subreddits"]
+TABLES = ["submissions", "messages", "send_log", "stored_posts", "subreddits", "ingest_offsets"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -39,4 +39,6 @@ def test_parsed_report_matches_reference_sql(spark, duck, name):
     con, folder = duck
     got = getattr(reports, name)(spark, folder).toPandas()
     want = con.execute(oracles.parsed_oracle_sql(name)).df()
+    if name == "recover_lost_documents":
+        assert got.pop("processing_time").nunique() == 1
     assert diff_frames(got, want[list(got.columns)]) == []
