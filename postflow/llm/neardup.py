@@ -135,17 +135,17 @@ def may_be_similar(common: Column, sizes: Column, percent: int = SIMILAR_PERCENT
     return (100 + percent) * common >= percent * sizes
 
 
-def linkable(entries: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """`entries` with size and shared, without members that cannot be similar to another.
+def linkable(entries: DataFrame, sets: DataFrame, labels: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """`entries` with size and shared, without members that no other component can take in.
 
-    `size` counts a member's shingles, `shared` those that another document has as well.
-
-    Only shared shingles can be in an intersection, and the smallest member of an entry bounds
-    the smallest union.
+    `size` counts a member's shingles, `shared` those that a document of another component
+    has as well. Only they can be in an intersection that joins two components, and the
+    smallest member of an entry bounds the smallest union.
     """
     members = sets.join(entries.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    held = members.select("doc_id", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
+    held = members.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
     shared = held.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
     sizes = members.select("doc_id", F.size("shingles").alias("size")).join(shared, "doc_id")
     sized = entries.drop("size", "shared").join(sizes.withColumnRenamed("doc_id", "rep"), "rep")
@@ -170,7 +170,7 @@ def link_representatives(documents: DataFrame, representatives: DataFrame) -> Da
     # A member's rank in its entry: the one in the largest entries is the first pivot.
     order = Window.partitionBy("entry").orderBy(F.desc("weight"), "rep")
     open_entries = entries.join(involved, "rep").select("entry", "rep", F.row_number().over(order).alias("turn"))
-    # Sizes stay 0, which rules out no pair, until the first pivots have settled most entries.
+    # Sizes stay 0, which rules out no pair, until the first pivot has settled most entries.
     unknown = {"size": F.lit(0), "shared": F.lit(0).cast("bigint")}
     open_entries = written(open_entries.withColumns({"outside": F.col("turn") > 1, **unknown}), "open-entries")
     links = None
@@ -196,15 +196,14 @@ def link_representatives(documents: DataFrame, representatives: DataFrame) -> Da
         own = involved.select(F.col("rep").alias("node"))
         known = connected_components(links)
         labels = written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
-        first, done, pivots = done == 0, done + pivots, 8 * pivots
+        done, pivots = done + pivots, 8 * pivots
         whole = Window.partitionBy("entry")
         core = F.max(F.when(~F.col("outside"), F.col("label"))).over(whole)
         unsettled = (F.min("label").over(whole) != F.max("label").over(whole)) & (F.max("turn").over(whole) > done)
         placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
         placed = placed.withColumns({"outside": ~F.col("label").eqNullSafe(core), "unsettled": unsettled})
-        open_entries = written(placed.filter("unsettled").select(open_entries.columns), "open-entries")
-        if first:
-            open_entries = written(linkable(open_entries, sets), "linkable-entries")
+        open_entries = written(placed.filter("unsettled").select(open_entries.columns), "unsettled-entries")
+        open_entries = written(linkable(open_entries, sets, labels), "open-entries")
     return labels
 
 
