@@ -8,6 +8,7 @@ writes, splits and recovers them, and each block is decoded by itself.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,34 @@ PART_BYTES = 16 << 20
 END = 0
 
 
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+# Unicode white space. No token of a byte-level vocabulary spans a word and the space behind it.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+CACHED_CHARS = 8_000_000
 
-    return Tokenizer.from_str(definition)
+
+class ChunkEncoder:
+    """The tokenizers library, asked once for each word with the white space before it."""
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._library = Tokenizer.from_str(definition)
+        self.alphabet = self._library.get_vocab_size()
+        self._known: dict[str, bytes] = {}
+        self._chars = 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each whole text."""
+        split = [_CHUNKS.findall(t) for t in texts]
+        if self._chars > CACHED_CHARS:
+            self._known, self._chars = {}, 0
+        new = list({c for chunks in split for c in chunks if c not in self._known})
+        self._chars += sum(map(len, new))
+        for chunk, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4") for chunks in split]
 
 
 def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
@@ -43,8 +67,8 @@ def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
     id_type = rows.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
-        alphabet = tokenizer.get_vocab_size()
+        encoder = ChunkEncoder(definition)
+        alphabet = encoder.alphabet
         part, number = TaskContext.get().partitionId(), 0
         names: list = []
         ids: list[np.ndarray] = []
@@ -64,9 +88,8 @@ def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
         for batch in slices(batches):
             kind = batch.column("doc_id").type
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for name, found in zip(batch.column("doc_id").to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                names.append(name)
-                ids.append(np.array([*found.ids, END], np.uint32))
+            names += batch.column("doc_id").to_pylist()
+            ids += [np.append(found, np.uint32(END)) for found in encoder.encode(texts)]
             if sum(map(len, ids)) >= BLOCK_IDS:
                 yield block()
                 names, ids, number = [], [], number + 1
