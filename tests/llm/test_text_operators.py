@@ -1,6 +1,8 @@
 """Operators on whole texts, against plain Python or the tokenizers library."""
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,6 +128,41 @@ def test_partial_matching_gives_probabilities_that_sum_to_one():
     assert seen > new
 
 
+def _plain_partial_matching(learned, text):
+    """log10 probability of a text, byte by byte, from contexts of five bytes down to none."""
+    spelled = lambda t: bytes(5) + (t or "").encode().lower() + b"\0"
+    seen = {}
+    for data in map(spelled, learned):
+        for i in range(5, len(data)):
+            for size in range(6):
+                seen.setdefault(data[i - size : i], Counter())[data[i]] += 1
+    data, total = spelled(text), 0.0
+    for i in range(5, len(data)):
+        refused, chance = set(), 1.0
+        for size in range(5, -1, -1):
+            counts = {b: n for b, n in seen.get(data[i - size : i], {}).items() if b not in refused}
+            whole = sum(counts.values()) + len(counts)
+            if data[i] in counts:
+                chance *= counts[data[i]] / whole
+                break
+            chance *= len(counts) / whole if counts else 1
+            refused |= set(counts)
+        else:
+            chance /= 256 - len(refused)
+        total += math.log10(chance)
+    return total
+
+
+@pytest.mark.parametrize("block_bytes", [lmscore.BLOCK_BYTES, 40])
+def test_language_scores_use_contexts_of_five_bytes(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lmscore, "BLOCK_BYTES", block_bytes)
+    # The texts are made up for the test.
+    texts = ["the cat sat on the mat", "The cats sit on that hat", "é the 🙂 then", "", None, "a", "the cat sits on the hat", "zebra the é hat"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lmscore.score_documents(rows, F.col("doc_id") < 6).collect()}
+    assert found == {i: pytest.approx(_plain_partial_matching(texts[:6], t), rel=1e-5) for i, t in enumerate(texts)}
+
+
 def test_language_scores_count_all_words(spark, odd):
     found = lmscore.score_documents(odd, odd.doc_id != 0).collect()
     assert len(found) == odd.count()
