@@ -7,7 +7,8 @@ without reading the rest of the document.
 
 A vector has two dense lanes, which decide equality, and LEVELS * CELLS sparse ones, of which
 a paragraph fills one: a level k with probability 2**-(k+1), and a cell in it. The number of
-differing sparse lanes estimates how many paragraphs two documents do not share.
+differing sparse lanes estimates how many paragraphs two documents do not share. There are so
+many levels that the last one stays sparse for the longest text a column can hold (2 GB).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 PARAGRAPH_END = r"\n|(?<=[.!?])\x20"
 WHOLE_BITS = 31
-LEVELS, CELLS, CELL_BITS = 8, 16, 15
+LEVELS, CELLS, CELL_BITS = 26, 16, 15
 CROWDED = 12  # differing cells from which a level says too little
 
 
@@ -40,14 +41,17 @@ def _code(h: Column) -> Column:
     """A paragraph's sparse lane and value: level, cell (4 bits), value (CELL_BITS)."""
     low = _low(h, LEVELS - 1).bitwiseOR(F.lit(1 << (LEVELS - 1)))
     level = F.bit_count(low.bitwiseAND(-low) - 1).cast("bigint")
-    return F.shiftleft(level, CELL_BITS + 4) + _low(F.shiftright(h, 16), CELL_BITS + 4)
+    return F.shiftleft(level, CELL_BITS + 4) + _low(F.shiftright(h, LEVELS - 1), CELL_BITS + 4)
 
 
 def _cells(codes: Column) -> Column:
+    none = F.array_repeat(F.lit(0).cast("bigint"), CELLS)
+
     def of_level(level: Column) -> Column:
         own = F.filter(codes, lambda c: F.shiftright(c, CELL_BITS + 4) == level)
         value = lambda cell: lambda c: F.when(_low(F.shiftright(c, CELL_BITS), 4) == cell, _low(c, CELL_BITS)).otherwise(0)
-        return _let(own, lambda kept: F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: _low(_sum(kept, value(cell)), CELL_BITS)))
+        filled = lambda kept: F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: _low(_sum(kept, value(cell)), CELL_BITS))
+        return _let(own, lambda kept: F.when(F.size(kept) == 0, none).otherwise(filled(kept)))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), of_level))
 
@@ -115,7 +119,8 @@ def _unshared(differs) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of distinct paragraphs that two documents have in common, 0 to 1.
 
-    Documents with equal fingerprints have likeness 1.
+    Documents with equal fingerprints have likeness 1. The error is typically 0.1 for unrelated
+    or half equal documents and less for more alike ones, however long they are.
     """
     at = lambda x, i: F.element_at(x["cells"], i)
     apart = _unshared(lambda i: at(a, i) != at(b, i))
