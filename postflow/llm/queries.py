@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import bpe, fingerprints, idfiles, lines, lmscore, mixing, neardup, neighbours, secrets, sharding, toxicity
+from postflow.llm import (
+    bpe,
+    centroids,
+    fingerprints,
+    idfiles,
+    linededup,
+    lines,
+    lmscore,
+    mixing,
+    neardup,
+    neighbours,
+    secrets,
+    sharding,
+    toxicity,
+)
 from postflow.session import read_table, run_folder
 
 
@@ -142,3 +156,14 @@ def write_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = N
     return idfiles.read_ids(spark, target, alphabet).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once the lines of ten or more documents are gone."""
+    cleaned = linededup.without_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with how tight it is."""
+    return centroids.cluster(read_table(spark, folder, "embeddings"))
