@@ -3,7 +3,7 @@
 Every line is normalised and hashed, and the documents that hold each hash are counted. Then
 the places of the lines to drop are gathered for each document, and its other lines are put
 together again in their order. Only hashes and places travel for that; a document's text
-moves at most once.
+moves once.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ def without_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataF
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.octet_length(text), F.crc32(text), F.xxhash64(text))
     lines = documents.select(key.alias("row"), F.posexplode(F.transform(lines_of(F.col("text")), line_hash)).alias("place", "line"))
     found = attach(lines, shared, F.unhex("line") == F.col("shared"), "left_semi")
-    dropped = checkpointed(found.groupBy(F.col("row").alias("dropped_row")).agg(F.collect_set("place").alias("dropped")))
+    dropped = found.groupBy("row").agg(F.collect_set("place").alias("dropped"))
     whole = documents.select(F.struct("*").alias("document"), key.alias("row"), lines_of(F.col("text")).alias("lines"))
-    whole = attach(whole, dropped, F.col("row") == F.col("dropped_row"), "left")
+    whole = whole.join(dropped, "row", "left")
     n_lines = F.size("lines")
     places = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.coalesce("dropped", F.array().cast("array<int>")))
     kept = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
