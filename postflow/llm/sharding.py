@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from postflow.llm.small import checkpointed
 
 BLOCKS = 256
+ROW_BYTES = 16
 LARGE = 8  # groups beyond this part of a shard are large, so there are at most LARGE a shard
 
 
@@ -152,7 +153,9 @@ def level(placed: DataFrame, n_shards: int) -> DataFrame:
 
 
 def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
-    """Return doc_id, size (UTF-8 bytes of the text), text_crc32, shard and slot.
+    """Return doc_id, size, text_crc32, shard and slot.
+
+    The size is that of the text in UTF-8 bytes and ROW_BYTES for the row itself.
 
     Null texts count as empty, and empty texts as equal. Rows with the same id are separate
     rows. An empty table gives an empty result.
@@ -161,7 +164,7 @@ def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
     narrow = checkpointed(
         documents.select(
             "doc_id",
-            F.octet_length(text).cast("bigint").alias("size"),
+            (F.octet_length(text) + ROW_BYTES).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
             text_key(text).alias("grp"),
             F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("start"),
