@@ -24,6 +24,7 @@ WINDOW, STRIDE = 32, 16
 STATES = 8
 TRIPLES = 1 << 16  # buckets of character triples, a 16-bit number
 TOGETHER = 4096  # windows scored at once
+TRAINING_SLICE = 1 << 19
 _INPUTS = 3
 
 
@@ -50,14 +51,16 @@ def _codes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 def _windows(owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of every window, which of them exist, and the windows' text numbers."""
-    counts = np.bincount(owner, minlength=size)
+    # 32 bits suffice for the words at hand and halve the largest array.
+    counts = np.bincount(owner, minlength=size).astype(np.int32)
     n = 1 + np.maximum(0, -((WINDOW - counts) // STRIDE))
-    of = np.repeat(np.arange(size), n)
-    turn = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-    place = turn[:, None] * STRIDE + np.arange(WINDOW)
+    of = np.repeat(np.arange(size, dtype=np.int32), n)
+    turn = np.arange(len(of), dtype=np.int32) - np.repeat(np.cumsum(n, dtype=np.int32) - n, n)
+    place = turn[:, None] * STRIDE + np.arange(WINDOW, dtype=np.int32)
     exists = place < counts[of][:, None]
-    first = np.cumsum(counts) - counts
-    return np.where(exists, place + first[of][:, None], 0), exists, of
+    place += (np.cumsum(counts, dtype=np.int32) - counts)[of][:, None]
+    place *= exists
+    return place, exists, of
 
 
 class ToxicityNetwork:
@@ -155,8 +158,9 @@ def _gradients(w: dict, x: np.ndarray, on: np.ndarray, truth: np.ndarray) -> dic
 
 def _fresh(texts: Texts) -> np.ndarray:
     """Texts that are no copies of earlier ones; copies would make their words look telling."""
-    parts = [(found, of + at) for at, part in texts.cut() for found, of in [shingles(part)]]
+    parts = [(found, (of + at).astype(np.int32)) for at, part in texts.cut(TRAINING_SLICE) for found, of in [shingles(part)]]
     found, of = (np.concatenate(x) for x in zip(*parts))
+    del parts
     seen = np.ones(len(found), bool)
     seen[np.unique(found, return_index=True)[1]] = False
     return 2 * np.bincount(of, seen, len(texts)) <= np.bincount(of, minlength=len(texts))
@@ -168,15 +172,17 @@ class _Odds:
     Buckets that few texts have stay close to 0.
     """
 
-    def __init__(self, buckets: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> None:
+    def __init__(self, size: int, toxic: np.ndarray) -> None:
+        self.size, self.is_toxic = size, toxic
         self.ratio = (~toxic).sum() / toxic.sum()
         self.toxic, self.other = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        cuts = np.searchsorted(owner, np.arange(0, len(toxic) + 100, 100))
-        for start, end in zip(cuts, cuts[1:]):
-            pairs = np.unique(owner[start:end].astype(np.int64) * size + buckets[start:end])
-            bad, held = toxic[pairs // size], pairs % size
-            self.toxic += np.bincount(held[bad], minlength=size)
-            self.other += np.bincount(held[~bad], minlength=size)
+
+    def add(self, buckets: np.ndarray, owner: np.ndarray) -> None:
+        """Count the buckets of whole texts, which come in ascending order."""
+        pairs = np.unique(owner.astype(np.int64) * self.size + buckets)
+        bad, held = self.is_toxic[pairs // self.size], pairs % self.size
+        self.toxic += np.bincount(held[bad], minlength=self.size)
+        self.other += np.bincount(held[~bad], minlength=self.size)
 
     def _of(self, toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.log((toxic + 1) * self.ratio / (other + self.ratio)).astype(np.float32)
@@ -184,42 +190,54 @@ class _Odds:
     def table(self) -> np.ndarray:
         return self._of(self.toxic, self.other)
 
-    def without_own(self, buckets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    def without_own(self, buckets: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The ratio that each bucket would have if its own text had not been counted.
 
         So training texts look to the network as new texts will.
         """
+        toxic = self.is_toxic[owner]
         return self._of(self.toxic[buckets] - toxic, self.other[buckets] - ~toxic)
 
 
+def _spelled(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, then the place, triple and text number of each byte in them."""
+    _, owner, starts, ends, triples = _codes(part)
+    inside = np.zeros(len(triples) + 1, np.int8)
+    inside[starts] += 1
+    np.subtract.at(inside, ends, 1)
+    at = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
+    return starts, ends, at, triples[at], np.repeat(owner, ends - starts)
+
+
 def fit(texts: Texts, toxic: np.ndarray, toxic_share: float, steps: int = 250, batch: int = 256, rate: float = 0.02) -> ToxicityNetwork:
     """Train on whole texts; `toxic_share` is that of the texts to be scored. Of each text, the window with the most suspicious word stands for it."""
     network = ToxicityNetwork()
     if not toxic.any() or toxic.all():
         return network
-    parts = [(at, *_codes(part)) for at, part in texts.cut()]
-    words, owner = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] + p[0] for p in parts])
+    # The bytes' own arrays are many times the text, so they exist for a slice at a time.
+    parts = [(codes[0], (codes[1] + at).astype(np.int32)) for at, part in texts.cut(TRAINING_SLICE) for codes in [_codes(part)]]
+    words, owner = (np.concatenate(x) for x in zip(*parts))
+    del parts
     network.words, words = np.unique(words, return_inverse=True)
-    word_odds = _Odds(words, owner, toxic, len(network.words))
-    spelling = []
-    for at, _, of, starts, ends, triples in parts:
-        inside = np.zeros(len(triples) + 1, np.int8)
-        inside[starts] += 1
-        np.subtract.at(inside, ends, 1)
-        spelling.append((np.flatnonzero(np.cumsum(inside[:-1])), np.repeat((of + at).astype(np.int32), ends - starts)))
-    character_odds = _Odds(
-        np.concatenate([p[5][bytes_of] for p, (bytes_of, _) in zip(parts, spelling)]), np.concatenate([of for _, of in spelling]), toxic, TRIPLES
-    )
+    words = words.astype(np.int32)
+    word_odds, character_odds = _Odds(len(network.words), toxic), _Odds(TRIPLES, toxic)
+    cuts = np.searchsorted(owner, np.arange(0, len(toxic) + 100, 100))
+    for start, end in zip(cuts, cuts[1:]):
+        word_odds.add(words[start:end], owner[start:end])
+    for at, part in texts.cut(TRAINING_SLICE):
+        _, _, _, triples, of = _spelled(part)
+        character_odds.add(triples, of + at)
     network.word_odds, network.character_odds = word_odds.table(), character_odds.table()
-    own_words, inputs, done = word_odds.without_own(words, toxic[owner]), [], 0
-    for (_, _, of, starts, ends, triples), (bytes_of, text_of) in zip(parts, spelling):
-        spelled = np.zeros(len(triples), np.float32)
-        spelled[bytes_of] = character_odds.without_own(triples[bytes_of], toxic[text_of])
-        inputs.append(_inputs(own_words[done : done + len(of)], spelled, starts, ends))
-        done += len(of)
-    inputs = np.concatenate(inputs)
+    own_words, inputs, done = word_odds.without_own(words, owner), np.empty((len(words), _INPUTS), np.float32), 0
+    for at, part in texts.cut(TRAINING_SLICE):
+        starts, ends, bytes_of, triples, of = _spelled(part)
+        spelled = np.zeros(len(part.data), np.float32)
+        spelled[bytes_of] = character_odds.without_own(triples, of + at)
+        own = slice(done, done + len(starts))
+        inputs[own] = _inputs(own_words[own], spelled, starts, ends)
+        done += len(starts)
     place, exists, of = _windows(owner, len(texts))
-    suspicion = np.where(exists, inputs[place, 0], -9).max(1)
+    suspicion = np.where(exists, inputs[:, 0][place], np.float32(-9)).max(1)
     order = np.lexsort((-suspicion, of))
     chosen = order[np.unique(of[order], return_index=True)[1]]
     chance = np.random.default_rng(3)
@@ -242,17 +260,23 @@ def fit(texts: Texts, toxic: np.ndarray, toxic_share: float, steps: int = 250, b
     return network
 
 
-def train(documents: DataFrame, labels: DataFrame, learn: Column, rows: int = 4000) -> ToxicityNetwork:
+def train(documents: DataFrame, labels: DataFrame, learn: Column, rows: int = 4000, size: int = 16 << 20) -> ToxicityNetwork:
     """Fit the network on about `rows` labelled documents for which `learn` holds.
 
     Half of them are toxic, if there are enough; they are chosen by the hash of their id and
-    read by the driver. Without labels of both kinds the network stays untrained.
+    read by the driver. They have about `size` bytes together at most, and texts of more than
+    a sixteenth of that are left out. Without labels of both kinds the network stays untrained.
     """
     rated = labels.filter(F.col("toxic").isNotNull() & learn).select(F.col("doc_id").alias("rated"), (F.col("toxic") == 1).alias("bad"))
     counts = {r["bad"]: r["count"] for r in rated.groupBy("bad").count().collect()}
     share = F.when(F.col("bad"), rows / 2 / counts.get(True, 1)).otherwise(rows / 2 / counts.get(False, 1))
     chosen = checkpointed(rated.filter(F.pmod(F.xxhash64("rated"), F.lit(1_000_000)) < share * 1_000_000))
-    found = attach(documents.select("doc_id", "text"), chosen, F.col("doc_id") == F.col("rated")).select("doc_id", "text", "bad").toArrow()
+    texts = documents.select("doc_id", "text").filter(16 * F.coalesce(F.octet_length("text"), F.lit(0)) <= size)
+    found = attach(texts, chosen, F.col("doc_id") == F.col("rated")).select("doc_id", "text", "bad")
+    total = found.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if total > size:
+        found = found.filter(F.pmod(F.xxhash64(F.lit("size"), "doc_id"), F.lit(1_000_000)) < size / total * 1_000_000)
+    found = found.toArrow()
     found = found.sort_by("doc_id")
     if not len(found):
         return ToxicityNetwork()
