@@ -6,12 +6,11 @@ values together are the document's key in it: 12 collections of 2 minhashes give
 4 minhashes each, for the cost of 24 minhashes. Documents of 0.75 similarity miss every table
 once in about 1,300 times.
 
-Documents with equal sets are one representative throughout. Within a table entry, the
-members are compared with pivots, not with each other: first with the member found in the
-largest entries. Members that this leaves apart, and whose shingles leave room for a similar
-partner, are then compared with eight times as many pivots in every round, until an entry's
-members are one component or all pairs that could join two have been compared. No entry is cut
-off, and a large group of near copies costs about one comparison each.
+Documents with equal sets are one representative throughout. Each member of a table entry is
+compared with one pivot, the member found in the largest entries, which settles most entries
+at a comparison each. The members of the others meet over their shingles: two similar sets have
+one of the rarest shingles of either in common, so only such pairs are compared. Members of the
+same component need no comparison, and no entry is cut off.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.small import attach, checkpointed
@@ -130,88 +129,65 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT)
     return both.filter(100 * common >= percent * union).select("src", "dst")
 
 
-def may_be_similar(common: Column, sizes: Column, percent: int = SIMILAR_PERCENT) -> Column:
-    """Whether two sets of `sizes` together are similar if they have `common` elements in common."""
-    return (100 + percent) * common >= percent * sizes
+def rare_shingles(members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(rep, label, size, few, many): the shingles over which members of two components meet.
 
-
-def linkable(entries: DataFrame, sets: DataFrame, labels: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """`entries` with size and shared, without members that no other component can take in.
-
-    `size` counts a member's shingles, `shared` those that a document of another component
-    has as well. Only they can be in an intersection that joins two components, and the
-    smallest member of an entry bounds the smallest union.
+    `members` has rep, label and shingles. All sets are sorted alike: first the shingles of a
+    single component, then the others, rare ones ahead. Of two similar sets, one of the first
+    `few` of the smaller set is among the first `many` of the larger one. Shingles of a single
+    component lead to no other, so they are left out.
     """
-    members = sets.join(entries.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
-    held = members.select("doc_id", "label", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
-    shared = held.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    sizes = members.select("doc_id", F.size("shingles").alias("size")).join(shared, "doc_id")
-    sized = entries.drop("size", "shared").join(sizes.withColumnRenamed("doc_id", "rep"), "rep")
-    smallest = F.min("size").over(Window.partitionBy("entry"))
-    partner = F.greatest(smallest, F.col("size") * percent / 100)
-    possible = may_be_similar(F.col("shared"), F.col("size") + F.col("partner"), percent)
-    return sized.withColumn("partner", partner).filter(possible).select(entries.columns)
+    held = members.select("rep", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
+    shared = held.join(spread.select("shingle", "n"), "shingle").groupBy("rep", "label", "size")
+    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    own = F.col("size") - F.size("shared")
+    # Sets of n and m elements need (n + m) * percent / (100 + percent) in common, and percent of the larger.
+    first = lambda common: F.slice("shared", 1, F.greatest(F.col("size") - F.ceil(common).cast("int") + 1 - own, F.lit(0)))["shingle"]
+    few, many = first(F.col("size") * 2 * percent / (100 + percent)), first(F.col("size") * percent / 100)
+    return ordered.select("rep", "label", "size", few.alias("few"), many.alias("many")).filter(F.size("many") > 0)
+
+
+def link_apart(members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Distinct (src, dst) of different components that may be similar."""
+    rare = written(rare_shingles(members, percent), "rare-shingles")
+    small = rare.select(F.col("rep").alias("src"), F.col("label").alias("src_label"), F.col("size").alias("src_size"), F.explode("few").alias("shingle"))
+    large = rare.select(F.col("rep").alias("dst"), F.col("label").alias("dst_label"), F.col("size").alias("dst_size"), F.explode("many").alias("shingle"))
+    in_order = F.struct("src_size", "src") < F.struct("dst_size", "dst")
+    alike = 100 * F.col("src_size") >= percent * F.col("dst_size")
+    return small.join(large, "shingle").filter((F.col("src_label") != F.col("dst_label")) & in_order & alike).select("src", "dst").distinct()
 
 
 def link_representatives(documents: DataFrame, representatives: DataFrame) -> DataFrame:
-    """(node, label): components of similar representatives, label the smallest.
-
-    The component of an entry's first pivot is its core. Only members outside the core start
-    comparisons, with every pivot of another component. Components never part again, so two
-    members that end up apart have been compared when the later of them was a pivot.
-    """
+    """(node, label): components of similar representatives, label the smallest."""
     entries = written(table_entries(representatives), "entries")
     involved = written(entries.groupBy("rep").agg(F.sum("members").alias("weight")), "involved")
     ids = involved.select(F.col("rep").alias("involved"))
     chosen = attach(documents.select("doc_id", "text"), ids, F.col("doc_id") == F.col("involved"), "left_semi")
     sets = written(shingle_sets(chosen).dropDuplicates(["doc_id"]), "shingles")
-    # A member's rank in its entry: the one in the largest entries is the first pivot.
-    order = Window.partitionBy("entry").orderBy(F.desc("weight"), "rep")
-    open_entries = entries.join(involved, "rep").select("entry", "rep", F.row_number().over(order).alias("turn"))
-    # Sizes stay 0, which rules out no pair, until the first pivot has settled most entries.
-    unknown = {"size": F.lit(0), "shared": F.lit(0).cast("bigint")}
-    open_entries = written(open_entries.withColumns({"outside": F.col("turn") > 1, **unknown}), "open-entries")
-    links = None
-    labels = involved.select(F.col("rep").alias("node"), F.col("rep").alias("label"))
-    done, pivots = 0, 1
-    while not open_entries.isEmpty():
-        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
-        new = placed.filter((F.col("turn") > done) & (F.col("turn") <= done + pivots)).select(
-            "entry",
-            F.col("rep").alias("dst"),
-            F.col("label").alias("dst_label"),
-            F.col("turn").alias("dst_turn"),
-            F.col("outside").alias("dst_outside"),
-            F.col("size").alias("dst_size"),
-            F.col("shared").alias("dst_shared"),
-        )
-        # Of two members outside, the one with the later turn starts the comparison.
-        apart = (F.col("label") != F.col("dst_label")) & (~F.col("dst_outside") | (F.col("turn") > F.col("dst_turn")))
-        possible = may_be_similar(F.least("shared", "dst_shared"), F.col("size") + F.col("dst_size"))
-        pairs = placed.filter("outside").join(new, "entry").filter(apart & possible).select(F.col("rep").alias("src"), "dst").distinct()
-        found = verified(pairs, sets)
-        links = written(found if links is None else links.unionByName(found), "similar")
-        own = involved.select(F.col("rep").alias("node"))
+    first = F.min(F.struct((-F.col("weight")).alias("rank"), "rep"))
+    pivots = entries.join(involved, "rep").groupBy("entry").agg(first["rep"].alias("dst"))
+    links = written(verified(entries.join(pivots, "entry").filter("rep != dst").select(F.col("rep").alias("src"), "dst").distinct(), sets), "similar")
+
+    def labelled(links: DataFrame) -> DataFrame:
         known = connected_components(links)
-        labels = written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
-        done, pivots = done + pivots, 8 * pivots
-        whole = Window.partitionBy("entry")
-        core = F.max(F.when(~F.col("outside"), F.col("label"))).over(whole)
-        unsettled = (F.min("label").over(whole) != F.max("label").over(whole)) & (F.max("turn").over(whole) > done)
-        placed = open_entries.join(labels.withColumnRenamed("node", "rep"), "rep")
-        placed = placed.withColumns({"outside": ~F.col("label").eqNullSafe(core), "unsettled": unsettled})
-        open_entries = written(placed.filter("unsettled").select(open_entries.columns), "unsettled-entries")
-        open_entries = written(linkable(open_entries, sets, labels), "open-entries")
-    return labels
+        own = involved.select(F.col("rep").alias("node"))
+        return written(own.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "homes")
+
+    labels = labelled(links)
+    placed = entries.join(labels.withColumnRenamed("node", "rep"), "rep")
+    parted = placed.groupBy("entry").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b")
+    apart = placed.join(parted, "entry", "left_semi").select("rep", "label").distinct()
+    found = verified(link_apart(apart.join(sets.withColumnRenamed("doc_id", "rep"), "rep")), sets)
+    return labelled(written(links.unionByName(found), "similar"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Return doc_id, n_shingles and component_id for every document.
 
     `component_id` is the smallest id that a document reaches over links, itself included.
-    Documents without words, and those with null text, have no shingles and no links.
+    Documents without words, and those with null text, have no shingles and no links. Repeated
+    rows are linked with each other, and an empty table gives an empty result.
     """
     signed = checkpointed(signatures(documents))
     filled = signed.filter("n_shingles > 0")
@@ -226,6 +202,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id."""
+    """The documents without those that have a near duplicate with a smaller id.
+
+    All columns stay, whatever their names. Repeated rows share an id, so they stay or go together.
+    """
     later = checkpointed(near_duplicates(documents).filter("component_id != doc_id").select(F.col("doc_id").alias("later")))
-    return attach(documents, later, F.col("doc_id") == F.col("later"), "left_anti")
+    whole = documents.select(F.struct("*").alias("document"))
+    return attach(whole, later, F.col("document.doc_id") == F.col("later"), "left_anti").select("document.*")
