@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -25,7 +26,9 @@ MAGIC = b"idc1"
 HEADER = struct.Struct("<4s4I")
 STREAMS, SHORTEST = 4096, 64
 CONTEXTS = 1 << 18
+RENEWED = 4  # steps for which the cumulated frequencies last
 _TOP, _LEAST, _UNIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
+_SCALE_BITS = np.uint64(16)
 _SCALE = 1 << 16
 _RECORD = 4  # a guess's record: 0 (none yet) to 3
 
@@ -39,34 +42,48 @@ class _Model:
 
     def __init__(self, streams: int, alphabet: int) -> None:
         self.last = np.zeros((2, streams), np.int64)
-        self.guess = [np.zeros(CONTEXTS, np.int64), np.zeros(alphabet, np.int64)]
-        self.record = [np.zeros(CONTEXTS, np.int8), np.zeros(alphabet, np.int8)]
+        # The guess of every context, times _RECORD, plus its record.
+        self.known = [np.zeros(CONTEXTS, np.int64), np.zeros(alphabet, np.int64)]
         self.tally = np.ones((_RECORD * _RECORD, 3))
         self.counts = np.ones(alphabet, np.int64)
+        self.step = 0
 
     def predict(self) -> None:
         """Set the guesses, their shares of the range and the cumulated frequencies."""
         newest, before = self.last
-        self.context = [(before * 0x9E3779B1 + newest * 0x85EBCA77 >> 7) % CONTEXTS, newest]
-        self.guesses = [g[c] for g, c in zip(self.guess, self.context)]
-        self.records = [r[c] for r, c in zip(self.record, self.context)]
-        self.state = self.records[0].astype(np.int64) * _RECORD + self.records[1]
+        self.context = [(before * 0x9E3779B1 + newest * 0x85EBCA77 >> 7) & (CONTEXTS - 1), newest]
+        self.held = [k[c] for k, c in zip(self.known, self.context)]
+        self.guesses = [h // _RECORD for h in self.held]
+        self.records = [h % _RECORD for h in self.held]
+        self.state = self.records[0] * _RECORD + self.records[1]
         ends = np.cumsum(self.tally, 1)
-        shares = (ends / ends[:, 2:] * (_SCALE - 3)).astype(np.int64) + np.arange(1, 4)
-        self.ends = shares[self.state]
-        self.cumulated = np.concatenate([[0], np.cumsum(self.counts)])
+        shares = np.zeros((len(ends), 4), np.uint64)
+        shares[:, 1:] = (ends / ends[:, 2:] * (_SCALE - 3)).astype(np.int64) + np.arange(1, 4)
+        self.shares = shares.ravel()
+        if self.step % RENEWED == 0:
+            self.cumulated = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
+        self.step += 1
 
     def way(self, ids: np.ndarray) -> np.ndarray:
         """0 if the order-2 guess is right, 1 if the order-1 guess is, else 2."""
         return np.where(ids == self.guesses[0], 0, np.where(ids == self.guesses[1], 1, 2))
 
+    def share(self, way: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each stream's way, in parts of _SCALE."""
+        at = self.state * 4 + way
+        start = self.shares[at]
+        return start, self.shares[at + 1] - start
+
+    def frequency(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id, in parts of the sum of all frequencies."""
+        start = self.cumulated[ids]
+        return start, self.cumulated[ids + 1] - start
+
     def learn(self, ids: np.ndarray, way: np.ndarray) -> None:
         self.tally += np.bincount(self.state * 3 + way, minlength=self.tally.size).reshape(self.tally.shape)
-        for order in range(2):
-            context, record = self.context[order], self.records[order]
-            right = ids == self.guesses[order]
-            self.guess[order][context] = np.where(right | (record < 2), ids, self.guesses[order])
-            self.record[order][context] = np.where(right, np.minimum(record + 1, _RECORD - 1), np.where(record < 2, 1, record - 1))
+        for known, context, held, guess, record in zip(self.known, self.context, self.held, self.guesses, self.records):
+            # A right guess improves its record; a wrong one spoils it, or gives way if it was poor.
+            known[context] = np.where(ids == guess, held + (record < _RECORD - 1), np.where(record < 2, ids * _RECORD + 1, held - 1))
         np.add.at(self.counts, ids, 24)
         self.last = np.stack([ids, self.last[0]])
 
@@ -79,20 +96,26 @@ class _Ranges:
         self.width = np.full(streams, np.iinfo(np.uint64).max)
 
     def narrow(self, at: np.ndarray | slice, start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
-        self.low[at] += start.astype(np.uint64) * unit
-        self.width[at] = size.astype(np.uint64) * unit
-
-    def settled(self) -> np.ndarray:
-        """Streams whose leading 16 bits are final; too narrow intervals are cut to be so."""
-        same = (self.low ^ (self.low + self.width)) < _TOP
-        narrow = ~same & (self.width < _LEAST)
-        if narrow.any():
-            self.width[narrow] = (~self.low[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
-        return np.flatnonzero(same | narrow)
-
-    def shift(self, at: np.ndarray) -> None:
-        self.low[at] <<= _UNIT
-        self.width[at] <<= _UNIT
+        self.low[at] += start * unit
+        self.width[at] = size * unit
+
+    def settled(self) -> Iterator[np.ndarray]:
+        """Runs of streams whose leading 16 bits are final; the caller takes them, then they shift out.
+
+        Too narrow intervals are cut to be final.
+        """
+        at = np.arange(len(self.low))
+        while len(at):
+            low, width = self.low[at], self.width[at]
+            same = (low ^ (low + width)) < _TOP
+            narrow = ~same & (width < _LEAST)
+            if narrow.any():
+                self.width[at[narrow]] = (~low[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
+            at = at[same | narrow]
+            if len(at):
+                yield at
+                self.low[at] <<= _UNIT
+                self.width[at] <<= _UNIT
 
 
 def _shape(n: int) -> tuple[int, int]:
@@ -111,21 +134,17 @@ def encode_block(documents: list[np.ndarray], alphabet: int) -> bytes:
     out, used = np.zeros((streams, 2 * steps + 16), np.uint16), np.zeros(streams, np.int64)
 
     def flush() -> None:
-        while len(at := ranges.settled()):
+        for at in ranges.settled():
             out[at, used[at]] = ranges.low[at] >> np.uint64(48)
             used[at] += 1
-            ranges.shift(at)
 
     for now in table:
         model.predict()
         way = model.way(now)
-        ends = np.take_along_axis(model.ends, way[:, None], 1)[:, 0]
-        starts = np.where(way > 0, np.take_along_axis(model.ends, np.maximum(way - 1, 0)[:, None], 1)[:, 0], 0)
-        ranges.narrow(slice(None), starts, ends - starts, ranges.width // np.uint64(_SCALE))
+        ranges.narrow(slice(None), *model.share(way), ranges.width >> _SCALE_BITS)
         flush()
         rest = np.flatnonzero(way == 2)
-        unit = ranges.width[rest] // np.uint64(model.cumulated[-1])
-        ranges.narrow(rest, model.cumulated[now[rest]], model.counts[now[rest]], unit)
+        ranges.narrow(rest, *model.frequency(now[rest]), ranges.width[rest] // model.cumulated[-1])
         flush()
         model.learn(now, way)
         if used.max() + 8 > out.shape[1]:
@@ -159,27 +178,25 @@ def decode_block(block: bytes, alphabet: int) -> list[np.ndarray]:
     model, ranges = _Model(streams, alphabet), _Ranges(streams)
 
     def refill() -> None:
-        while len(which := ranges.settled()):
+        for which in ranges.settled():
             code[which] = code[which] << _UNIT | units[np.minimum(at[which], len(units) - 1)]
             at[which] += 1
-            ranges.shift(which)
 
     table = np.zeros((_shape(n)[1], streams), np.int64)
     for now in table:
         model.predict()
-        unit = ranges.width // np.uint64(_SCALE)
-        value = np.minimum((code - ranges.low) // unit, np.uint64(_SCALE - 1)).astype(np.int64)
-        way = (value >= model.ends[:, 0]).astype(np.int64) + (value >= model.ends[:, 1])
-        ends = np.take_along_axis(model.ends, way[:, None], 1)[:, 0]
-        starts = np.where(way > 0, np.take_along_axis(model.ends, np.maximum(way - 1, 0)[:, None], 1)[:, 0], 0)
-        ranges.narrow(slice(None), starts, ends - starts, unit)
+        unit = ranges.width >> _SCALE_BITS
+        value = (code - ranges.low) // unit
+        first = model.state * 4 + 1
+        way = (value >= model.shares[first]).astype(np.int64) + (value >= model.shares[first + 1])
+        ranges.narrow(slice(None), *model.share(way), unit)
         refill()
         now[:] = np.where(way == 0, model.guesses[0], model.guesses[1])
         rest = np.flatnonzero(way == 2)
-        unit = ranges.width[rest] // np.uint64(model.cumulated[-1])
-        value = np.minimum((code[rest] - ranges.low[rest]) // unit, np.uint64(model.cumulated[-1] - 1)).astype(np.int64)
+        unit = ranges.width[rest] // model.cumulated[-1]
+        value = np.minimum((code[rest] - ranges.low[rest]) // unit, model.cumulated[-1] - np.uint64(1))
         now[rest] = np.searchsorted(model.cumulated, value, "right") - 1
-        ranges.narrow(rest, model.cumulated[now[rest]], model.counts[now[rest]], unit)
+        ranges.narrow(rest, *model.frequency(now[rest]), unit)
         refill()
         model.learn(now, way)
     return np.split(table.T.ravel()[:n].astype(np.uint32), np.cumsum(counts)[:-1]) if n_documents else []

@@ -7,6 +7,7 @@ writes, splits and recovers them, and each block is decoded by itself.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -49,13 +50,19 @@ class ChunkEncoder:
         split = [_CHUNKS.findall(t) for t in texts]
         if self._chars > CACHED_CHARS:
             self._known, self._chars = {}, 0
-        new = list({c for chunks in split for c in chunks if c not in self._known})
+        new = list(set().union(*split).difference(self._known))
         self._chars += sum(map(len, new))
         for chunk, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
             self._known[chunk] = np.array(found.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self._known.__getitem__, chunks)), "<u4") for chunks in split]
 
 
+@functools.lru_cache(maxsize=2)
+def chunk_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of a vocabulary file's content, kept by a worker process with the words it knows."""
+    return ChunkEncoder(definition)
+
+
 def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
     """Encode every whole text with the tokenizers library and write its ids to `folder`.
 
@@ -67,7 +74,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
     id_type = rows.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encoder = chunk_encoder(definition)
         alphabet = encoder.alphabet
         part, number = TaskContext.get().partitionId(), 0
         names: list = []
