@@ -130,7 +130,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT)
 
 
 def rare_shingles(members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(rep, label, size, few, many): the shingles over which members of two components meet.
+    """(rep, label, size, shared, few, many): the shingles over which members of two components meet.
 
     `members` has rep, label and shingles. All sets are sorted alike: first the shingles of a
     single component, then the others, rare ones ahead. Of two similar sets, one of the first
@@ -145,17 +145,25 @@ def rare_shingles(members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFra
     # Sets of n and m elements need (n + m) * percent / (100 + percent) in common, and percent of the larger.
     first = lambda common: F.slice("shared", 1, F.greatest(F.col("size") - F.ceil(common).cast("int") + 1 - own, F.lit(0)))["shingle"]
     few, many = first(F.col("size") * 2 * percent / (100 + percent)), first(F.col("size") * percent / 100)
-    return ordered.select("rep", "label", "size", few.alias("few"), many.alias("many")).filter(F.size("many") > 0)
+    return ordered.select("rep", "label", "size", F.size("shared").alias("shared"), few.alias("few"), many.alias("many")).filter(F.size("many") > 0)
 
 
 def link_apart(members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Distinct (src, dst) of different components that may be similar."""
+    """Distinct (src, dst) of different components that may be similar.
+
+    Where two sets meet at a shingle, they have no more in common before it than the shorter
+    run of shingles there, and no more behind it than the shorter rest.
+    """
     rare = written(rare_shingles(members, percent), "rare-shingles")
-    small = rare.select(F.col("rep").alias("src"), F.col("label").alias("src_label"), F.col("size").alias("src_size"), F.explode("few").alias("shingle"))
-    large = rare.select(F.col("rep").alias("dst"), F.col("label").alias("dst_label"), F.col("size").alias("dst_size"), F.explode("many").alias("shingle"))
-    in_order = F.struct("src_size", "src") < F.struct("dst_size", "dst")
-    alike = 100 * F.col("src_size") >= percent * F.col("dst_size")
-    return small.join(large, "shingle").filter((F.col("src_label") != F.col("dst_label")) & in_order & alike).select("src", "dst").distinct()
+    side = lambda name, first: rare.select(
+        F.struct("size", F.col("rep").alias("id"), "label", "shared").alias(name), F.posexplode(first).alias(f"{name}_at", "shingle")
+    )
+    src, dst = F.col("src"), F.col("dst")
+    in_order = F.struct(src["size"], src["id"]) < F.struct(dst["size"], dst["id"])
+    common = F.least("src_at", "dst_at") + 1 + F.least(src["shared"] - F.col("src_at") - 1, dst["shared"] - F.col("dst_at") - 1)
+    alike = (100 + percent) * common >= percent * (src["size"] + dst["size"])
+    met = side("src", "few").join(side("dst", "many"), "shingle").filter((src["label"] != dst["label"]) & in_order & alike)
+    return met.select(src["id"].alias("src"), dst["id"].alias("dst")).distinct()
 
 
 def link_representatives(documents: DataFrame, representatives: DataFrame) -> DataFrame:
