@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postflow.llm.neardup import shingles
 from postflow.llm.small import attach, checkpointed
-from postflow.llm.textbytes import LOWER, Texts, slices, span_hashes
+from postflow.llm.textbytes import LOWER, SMALL_SLICE, Texts, slices, span_hashes
 
 WINDOW, STRIDE = 32, 16
 STATES = 8
@@ -289,7 +289,7 @@ def score_documents(documents: DataFrame, network: ToxicityNetwork) -> DataFrame
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, SMALL_SLICE):
             score = shared.value.score(Texts.column(part.column("text")))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
@@ -302,7 +302,7 @@ def without_toxic(documents: DataFrame, network: ToxicityNetwork, bound: float =
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, SMALL_SLICE):
             yield part.filter(pa.array(shared.value.score(Texts.column(part.column("text"))) < bound))
 
     return documents.mapInArrow(run, documents.schema)
