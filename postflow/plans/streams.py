@@ -20,7 +20,7 @@ from postflow.sources.feed import read_submissions
 from postflow.sources.files import stream_files
 from postflow.sources.topic import read_topic
 from postflow.streaming.changelog import changelog_writer, current_table
-from postflow.streaming.dedupe import first_seen_state, newly_seen
+from postflow.streaming.dedupe import first_seen
 from postflow.streaming.runner import run_until_caught_up, start_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -46,14 +46,13 @@ def read_topic_envelopes(spark: SparkSession, tables: str, topic: str = "reddit"
     return read_collection(spark, f"{run}/out", ENVELOPE)
 
 
-def first_seen_stream(stream: DataFrame, keys, order, columns, out: str, checkpoint: str, names=None):
+def first_seen_stream(stream: DataFrame, keys, order, columns, out: str, checkpoint: str):
     """Run first-seen deduplication of `stream`, appending new rows to `out`."""
-    state = first_seen_state(stream, keys, order, names)
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        write_collection(newly_seen(updates, columns), "file", out, mode="append")
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write_collection(rows.select(*columns), "file", out, mode="append")
 
-    return start_stream(state, handle, checkpoint, AVAILABLE_NOW, output_mode="update")
+    return start_stream(first_seen(stream, keys, order), handle, checkpoint, AVAILABLE_NOW)
 
 
 def new_submissions(spark: SparkSession, tables: str) -> DataFrame:
