@@ -37,10 +37,12 @@ def latency_pairs(sent: DataFrame, landed: DataFrame) -> DataFrame:
     [sent_at - 1 minute, sent_at + 1 hour]; latency in microseconds.
 
     Works on batch and on streaming inputs (a stream-stream inner join whose
-    time bound lets Spark drop old state once watermarks pass).
+    time bound lets Spark drop old state once watermarks pass). Payloads are compared
+    by their SHA-256, so a stream's state holds no payloads.
     """
-    s = sent.select("send_id", F.col("topic").alias("s_topic"), F.col("value").alias("s_value"), "sent_at")
-    m = landed.select("topic", "partition", "offset", "value", "timestamp")
+    digest = F.sha2("value", 256)
+    s = sent.select("send_id", F.col("topic").alias("s_topic"), digest.alias("s_value"), "sent_at")
+    m = landed.select("topic", "partition", "offset", digest.alias("value"), "timestamp")
     cond = (
         (s["s_topic"] == m["topic"])
         & (s["s_value"] == m["value"])

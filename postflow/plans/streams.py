@@ -26,6 +26,15 @@ from postflow.streaming.runner import run_until_caught_up, start_stream
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _forgetting(stream: DataFrame, column: str, lateness: str | None) -> DataFrame:
+    """`stream` with a watermark on `column`, if there is a lateness.
+
+    Without one, rows count however late they land, and the state stays for good. With one,
+    state that old is dropped, and so are the rows that land later.
+    """
+    return stream if lateness is None else stream.withWatermark(column, lateness)
+
+
 def _append(path: str):
     return lambda batch, batch_id: write_collection(batch, "file", path, mode="append")
 
@@ -118,18 +127,17 @@ HOURLY = T.StructType(
 )
 
 
-def hourly_counts_stream(feed: DataFrame, lateness: str = "7 days") -> DataFrame:
+def hourly_counts_stream(feed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct new posts per community in hourly windows of creation time, as
     an update-mode streaming aggregate.
 
-    Rows may land out of order by up to `lateness` behind the newest creation
-    time seen; repeat polls of a post are dropped by a deduplication whose
-    state the same watermark bounds.
+    Rows may land in any order. A deduplication, whose state holds post ids, drops repeat
+    polls. `lateness` bounds that state: rows that land later behind the newest creation time
+    are dropped.
     """
+    named = feed.where(F.col("subreddit.display_name").isNotNull())
     return (
-        feed.where(F.col("subreddit.display_name").isNotNull())
-        .select(F.col("subreddit.display_name").alias("subreddit"), "id", "created_utc")
-        .withWatermark("created_utc", lateness)
+        _forgetting(named.select(F.col("subreddit.display_name").alias("subreddit"), "id", "created_utc"), "created_utc", lateness)
         .dropDuplicates(["subreddit", "id", "created_utc"])
         .groupBy("subreddit", F.window("created_utc", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_posts"))
@@ -137,7 +145,7 @@ def hourly_counts_stream(feed: DataFrame, lateness: str = "7 days") -> DataFrame
     )
 
 
-def hourly_counts(spark: SparkSession, landing: str, run: str, lateness: str = "7 days", files_per_batch=None) -> DataFrame:
+def hourly_counts(spark: SparkSession, landing: str, run: str, lateness: str | None = None, files_per_batch=None) -> DataFrame:
     """Run the hourly counts over a feed landing folder; return the current table."""
     feed = read_submissions(spark, landing, streaming=True, max_files_per_trigger=files_per_batch)
     q = start_stream(hourly_counts_stream(feed, lateness), changelog_writer(f"{run}/log"), f"{run}/checkpoint",
@@ -146,17 +154,19 @@ def hourly_counts(spark: SparkSession, landing: str, run: str, lateness: str = "
     return current_table(spark, f"{run}/log", HOURLY, ["subreddit", "window_start"])
 
 
-def hourly_posts_per_subreddit(spark: SparkSession, tables: str, lateness: str = "7 days") -> DataFrame:
+def hourly_posts_per_subreddit(spark: SparkSession, tables: str, lateness: str | None = None) -> DataFrame:
     """Distinct new posts per community in hourly windows of creation time, as a stream."""
     return hourly_counts(spark, table_path(tables, "submissions"), run_folder(spark, "hourly-posts"), lateness)
 
 
-def topic_throughput_per_minute(spark: SparkSession, tables: str, lateness: str = "1 day") -> DataFrame:
+def topic_throughput_per_minute(
+    spark: SparkSession, tables: str, lateness: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Messages and payload bytes per topic and minute of producer time, as a stream."""
     run = run_folder(spark, "throughput")
-    stream = stream_files(spark, "parquet", table_path(tables, "messages"), ENVELOPE)
+    stream = stream_files(spark, "parquet", table_path(tables, "messages"), ENVELOPE, maxFilesPerTrigger=files_per_batch)
     counts = (
-        stream.withWatermark("timestamp", lateness)
+        _forgetting(stream, "timestamp", lateness)
         .groupBy("topic", F.window("timestamp", "1 minute").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_messages"),
@@ -177,13 +187,14 @@ def topic_throughput_per_minute(spark: SparkSession, tables: str, lateness: str
     return current_table(spark, f"{run}/log", schema, ["topic", "window_start"])
 
 
-def delivery_latency(spark: SparkSession, tables: str, lateness: str = "2 hours") -> DataFrame:
+def delivery_latency(
+    spark: SparkSession, tables: str, lateness: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Sends joined with their landed copies as two streams; latency per delivery."""
     run = run_folder(spark, "latency")
-    sends = stream_files(spark, "parquet", table_path(tables, "send_log"), SEND_LOG).withWatermark("sent_at", lateness)
-    landed = stream_files(spark, "parquet", table_path(tables, "messages"), ENVELOPE).withWatermark(
-        "timestamp", lateness
-    )
+    read = lambda name, schema: stream_files(spark, "parquet", table_path(tables, name), schema, maxFilesPerTrigger=files_per_batch)
+    sends = _forgetting(read("send_log", SEND_LOG), "sent_at", lateness)
+    landed = _forgetting(read("messages", ENVELOPE), "timestamp", lateness)
     pairs = latency_pairs(sends, landed)
     run_until_caught_up(start_stream(pairs, _append(f"{run}/out"), f"{run}/checkpoint", AVAILABLE_NOW))
     schema = T.StructType(
