@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.operators import collection as coll
-from postflow.operators import community, delivery, feed, learn, messages, recovery, similarity, timeline, titles
+from postflow.operators import community, delivery, feed, forecast, learn, messages, recovery, similarity, timeline, titles
 from postflow.plans.ingest import as_documents
 from postflow.plans.publish import MAIN_TOPIC, file_publisher
 from postflow.session import read_table, run_folder, written
 from postflow.sources.collection import read_collection, write_collection
 
 FILTER_NAMES = ("harborlights", "QUILLANDINK")
+ERASED_ACCOUNT = "harbor_relay_bot"
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,6 +151,11 @@ def top_title_terms_per_subreddit(spark: SparkSession, tables: str) -> DataFrame
     return titles.top_title_terms(_posts(spark, tables))
 
 
+def trending_title_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten title terms of each day that are used far more often than in the week before."""
+    return titles.trending_terms(_posts(spark, tables))
+
+
 def near_duplicate_titles(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.near_duplicate_pairs(_posts(spark, tables))
 
@@ -162,6 +168,11 @@ def nsfw_title_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return learn.score_adult_posts(_posts(spark, tables))
 
 
+def forecast_post_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The score that each post will reach, as its first hours in the feed suggest."""
+    return forecast.forecast_scores(_feed(spark, tables))
+
+
 def title_topic_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return learn.title_topics(_posts(spark, tables))
 
@@ -225,10 +236,10 @@ def delivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def republish_failed_sends(spark: SparkSession, tables: str) -> DataFrame:
-    """Payloads that never reached the main topic, sent again to a topic folder of this run."""
-    sent = read_table(spark, tables, "send_log").where(F.col("topic") == MAIN_TOPIC)
+    """Payloads that never reached their topic, each sent to it again in a topic folder of this run."""
+    sent = read_table(spark, tables, "send_log")
     failed = written(recovery.failed_sends(sent, _messages(spark, tables)), "failed-sends")
-    file_publisher(MAIN_TOPIC, f"{run_folder(spark, 'republished')}/topic")(failed, 0)
+    file_publisher(None, f"{run_folder(spark, 'republished')}/topic")(failed, 0)
     return failed
 
 
@@ -305,3 +316,29 @@ def refresh_collection_scores(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "refreshed")
     write_collection(refreshed, "file", f"{run}/collection", mode="overwrite")
     return read_collection(spark, f"{run}/collection", refreshed.schema)
+
+
+def _rewritten(documents: DataFrame, job: str) -> DataFrame:
+    """`documents` as a collection in a new folder, read back from there."""
+    path = f"{run_folder(documents.sparkSession, job)}/collection"
+    write_collection(documents, "file", path, mode="overwrite")
+    return read_collection(documents.sparkSession, path, documents.schema)
+
+
+def repair_collection(spark: SparkSession, tables: str) -> DataFrame:
+    """The collection with one complete, current document per post, rewritten to a new folder."""
+    offsets = read_table(spark, tables, "ingest_offsets")
+    repaired = recovery.repaired_documents(_stored(spark, tables), _messages(spark, tables), offsets, _feed(spark, tables))
+    return _rewritten(repaired, "repaired")
+
+
+def erase_account_from_collection(spark: SparkSession, tables: str) -> DataFrame:
+    """The collection without the posts of an account that asked for erasure, in a new folder."""
+    kept = recovery.without_account(_stored(spark, tables), _feed(spark, tables), _messages(spark, tables), ERASED_ACCOUNT)
+    return _rewritten(kept, "erased")
+
+
+def trace_posts_through_stages(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every post of the feed stands between its first poll and its stored document."""
+    sent, offsets = read_table(spark, tables, "send_log"), read_table(spark, tables, "ingest_offsets")
+    return recovery.trace_posts(_feed(spark, tables), sent, _messages(spark, tables), offsets, _stored(spark, tables))

@@ -209,6 +209,68 @@ def delivery_latency(
     return read_collection(spark, f"{run}/out", schema)
 
 
+ALERT = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("subreddit", T.StringType()),
+        T.StructField("from_fetched_at", T.TimestampType()),
+        T.StructField("from_score", T.IntegerType()),
+        T.StructField("to_fetched_at", T.TimestampType()),
+        T.StructField("to_score", T.IntegerType()),
+    ]
+)
+
+
+def rising_posts(earlier: DataFrame, later: DataFrame, gain: int = 50, span_s: int = 3600) -> DataFrame:
+    """Posts whose score grows by at least `gain` between two polls at most `span_s` seconds apart.
+
+    `earlier` and `later` are two streams of the same feed. Polls meet in any order of landing,
+    so the state keeps them all. They meet by post and by stretch of time: however often a post
+    is polled, a poll is compared only with those of its own stretch and the next.
+    """
+    stretch = F.floor(F.unix_micros("fetched_at") / F.lit(span_s * 1_000_000))
+    before = earlier.select(
+        F.col("id").alias("from_id"),
+        F.col("fetched_at").alias("from_fetched_at"),
+        F.col("score").alias("from_score"),
+        F.explode(F.array(stretch, stretch + 1)).alias("from_stretch"),
+    )
+    after = later.select(
+        "id",
+        "title",
+        F.col("subreddit.display_name").alias("subreddit"),
+        F.col("fetched_at").alias("to_fetched_at"),
+        F.col("score").alias("to_score"),
+        stretch.alias("to_stretch"),
+    )
+    apart = F.unix_micros("to_fetched_at") - F.unix_micros("from_fetched_at")
+    rises = (
+        (F.col("id") == F.col("from_id"))
+        & (F.col("to_stretch") == F.col("from_stretch"))
+        & apart.between(0, span_s * 1_000_000)
+        & (F.col("to_score").cast("bigint") - F.col("from_score") >= gain)
+    )
+    return before.join(after, rises).select(*ALERT.names).dropDuplicates(["id"])
+
+
+def rising_alerts(spark: SparkSession, landing: str, run: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a feed landing folder and return one alert for each rising post.
+
+    An alert comes in the micro-batch that completes its pair of polls. A restart on the same
+    run folder repeats none.
+    """
+    read = lambda: read_submissions(spark, landing, streaming=True, max_files_per_trigger=files_per_batch)
+    sink = lambda batch, batch_id: write_batch_folder(batch, f"{run}/alerts", batch_id)
+    run_until_caught_up(start_stream(rising_posts(read(), read()), sink, f"{run}/checkpoint", AVAILABLE_NOW))
+    return read_collection(spark, f"{run}/alerts", ALERT).select(*ALERT.names)
+
+
+def rising_post_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """One alert for each post of the feed stream whose score climbs fast."""
+    return rising_alerts(spark, table_path(tables, "submissions"), run_folder(spark, "rising"))
+
+
 LATE_ROW = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),

@@ -74,7 +74,7 @@ def read_topic(
 
 
 def topic_write_options(
-    topic: str,
+    topic: str | None,
     bootstrap_servers: str,
     acks: str = "all",
     retries: int = 4,
@@ -83,14 +83,14 @@ def topic_write_options(
     """Options of Spark's Kafka sink: every replica acknowledges, failed sends retry."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
-        "topic": topic,
+        **({"topic": topic} if topic is not None else {}),
         "kafka.acks": str(acks),
         "kafka.retries": str(retries),
         "kafka.retry.backoff.ms": str(retry_backoff_ms),
     }
 
 
-def as_envelopes(messages: DataFrame, topic: str, n_partitions: int = 1) -> DataFrame:
+def as_envelopes(messages: DataFrame, topic: str | None, n_partitions: int = 1) -> DataFrame:
     """Envelope rows for key/value messages written to a file topic.
 
     Partition follows the key's hash, or the value's for keyless messages; the
@@ -100,7 +100,7 @@ def as_envelopes(messages: DataFrame, topic: str, n_partitions: int = 1) -> Data
     return messages.select(
         key.alias("key"),
         F.col("value"),
-        F.lit(topic).alias("topic"),
+        (F.col("topic") if topic is None else F.lit(topic)).alias("topic"),
         F.pmod(F.xxhash64(F.coalesce(key, F.col("value"))), F.lit(n_partitions)).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
@@ -110,7 +110,7 @@ def as_envelopes(messages: DataFrame, topic: str, n_partitions: int = 1) -> Data
 
 def write_topic(
     messages: DataFrame,
-    topic: str,
+    topic: str | None,
     transport: str = "file",
     path: str | None = None,
     bootstrap_servers: str | None = None,
@@ -122,13 +122,15 @@ def write_topic(
 ) -> None:
     """Publish key/value rows (key optional) to `topic`. At least once.
 
+    Without a topic, each message goes to the one that its column `topic` names.
+
     Kafka: the producer itself retries `retries` times, `retry_backoff_ms`
     apart, and waits for `acks`. File: the append is retried the same way.
     `write` replaces the file append (a hook for custom stores).
     """
     if transport == "kafka":
         opts = topic_write_options(topic, bootstrap_servers, acks, retries, retry_backoff_ms)
-        cols = ["value"] + (["key"] if "key" in messages.columns else [])
+        cols = ["value"] + (["key"] if "key" in messages.columns else []) + (["topic"] if topic is None else [])
         messages.select(*cols).write.format("kafka").options(**opts).save()
         return
     if transport != "file":

@@ -41,4 +41,7 @@ def test_parsed_report_matches_reference_sql(spark, duck, name):
     want = con.execute(oracles.parsed_oracle_sql(name)).df()
     if name == "recover_lost_documents":
         assert got.pop("processing_time").nunique() == 1
+    if name == "repair_collection":
+        # Recovered documents carry the clock of the run.
+        got["processing_time"] = got["processing_time"].where(~got["recovered"])
     assert diff_frames(got, want[list(got.columns)]) == []
