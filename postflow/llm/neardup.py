@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.small import attach, checkpointed
-from postflow.llm.textbytes import LOWER, Texts, mixed, slices, span_hashes
+from postflow.llm.textbytes import LOWER, SMALL_SLICE, Texts, mixed, slices, span_hashes
 from postflow.operators.components import connected_components
 from postflow.session import written
 
@@ -70,7 +70,7 @@ def signatures(documents: DataFrame) -> DataFrame:
     """Return doc_id, n_shingles, set_key (equal sets share it) and collections."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, SMALL_SLICE):
             found, of = shingles(Texts.column(part.column("text")))
             n = np.bincount(of, minlength=len(part)).astype(np.int64)
             full, begin = n > 0, _per_text(of, len(part))
@@ -100,7 +100,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     """Return doc_id and shingles: the whole set of each document as an array of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, SMALL_SLICE):
             found, of = shingles(Texts.column(part.column("text")))
             offsets = np.searchsorted(of, np.arange(len(part) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.view(np.int64)))
