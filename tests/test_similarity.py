@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from postflow.operators.components import connected_components
-from postflow.operators.similarity import near_duplicate_pairs, repost_clusters
+from postflow.operators.similarity import meeting_sets, near_duplicate_pairs, repost_clusters
 
 TITLES = {
     "a1": "alpha beta gamma delta epsilon zeta",
@@ -164,3 +164,10 @@ def test_a_long_path_is_one_component(spark):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_sets_that_share_a_few_terms_are_not_compared(spark):
+    rows = [(f"k{i:03d}", sorted(["harbor", "lights", *(f"t{i}x{j}" for j in range(6 + i % 9))])) for i in range(200)]
+    rows += [("z1", ["a", "b", "c", "d", "e"]), ("z2", ["a", "b", "c", "d", "e", "f"])]
+    met = meeting_sets(spark.createDataFrame(rows, "set_key string, terms array<string>"))
+    assert [tuple(r) for r in met.collect()] == [("z1", "z2")]
