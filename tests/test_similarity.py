@@ -1,13 +1,14 @@
 """Near-duplicate titles and repost clusters against brute force on built posts."""
 
 import itertools
+import random
 import unicodedata
 
 import regex
 from pyspark.sql import functions as F
 
 from postflow.operators.components import connected_components
-from postflow.operators.similarity import meeting_sets, near_duplicate_pairs, repost_clusters
+from postflow.operators.similarity import meeting_sets, near_duplicate_pairs, repost_clusters, similar_sets
 
 TITLES = {
     "a1": "alpha beta gamma delta epsilon zeta",
@@ -171,3 +172,21 @@ def test_sets_that_share_a_few_terms_are_not_compared(spark):
     rows += [("z1", ["a", "b", "c", "d", "e"]), ("z2", ["a", "b", "c", "d", "e", "f"])]
     met = meeting_sets(spark.createDataFrame(rows, "set_key string, terms array<string>"))
     assert [tuple(r) for r in met.collect()] == [("z1", "z2")]
+
+
+def test_similar_sets_of_all_sizes_equal_brute_force(spark):
+    draw = random.Random(3)
+    sets = set()
+    for size in [5, 6, 8, 9, 11, 14, 20, 27, 40, 60] * 4:
+        terms = frozenset(f"w{draw.randrange(90)}" for _ in range(size))
+        for changes in range(9):
+            words = draw.sample(sorted(terms), len(terms) - min(changes, len(terms) // 4))
+            sets.add(frozenset(words + [f"n{draw.randrange(9)}" for _ in range(draw.randrange(changes + 1))]))
+    rows = [(f"k{i:04d}", sorted(terms)) for i, terms in enumerate(sorted(sets, key=sorted))]
+    want = {}
+    for (a, x), (b, y) in itertools.combinations(rows, 2):
+        shared = len(set(x) & set(y))
+        if 5 * shared >= 4 * (len(x) + len(y) - shared):
+            want[a, b] = shared / (len(x) + len(y) - shared)
+    got = similar_sets(spark.createDataFrame(rows, "set_key string, terms array<string>")).collect()
+    assert len(got) == len(want) > 100 and {(r.key_a, r.key_b): r.jaccard for r in got} == want
