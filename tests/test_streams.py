@@ -4,6 +4,7 @@ duplicates, overlapping polls, rate caps and failed publishes."""
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from postflow.schemas import ENVELOPE, SEND_LOG
 from postflow.sources.collection import read_collection
 from postflow.sources.feed import read_submissions
 from postflow.sources.topic import read_topic
+from postflow.streaming import dedupe
 from postflow.streaming.runner import run_until_caught_up
 from tests.helpers import ENVELOPE_ARROW, SUBMISSION_ARROW, land, message, submission
 
@@ -324,3 +326,23 @@ def test_publish_stream_sets_aside_unpublishable_rows(spark, run_dir):
     out = run_publish(spark, run_dir)
     assert sorted(r.id for r in out.collect()) == ["p1", "p2"]
     assert [(r.id, r.reason) for r in spark.read.parquet(f"{run_dir}/rejected").collect()] == [(" ", "no_id")]
+
+
+def test_reducing_a_partition_passes_rows_on_before_its_end():
+    class Stream:
+        schema = None
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    taken = []
+
+    def batches():
+        for i in range(40):
+            taken.append(i)
+            yield pa.RecordBatch.from_pydict({"id": [f"{i}-{j}" for j in range(100)], "at": [j for j in range(100)], "text": ["x" * 20_000] * 100})
+
+    found = dedupe.reduced(Stream(), ["id"], ["at"])(batches())
+    rows = len(next(found))
+    assert len(taken) < 40
+    assert rows + sum(map(len, found)) == 4000
