@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.delivery import delivery_report
 from postflow.plans.ingest import append_to, document_schema, ingest, replace_batch_in
-from postflow.plans.publish import copies_per_post, file_publisher, publish, published_messages
+from postflow.plans.publish import copies_per_post, file_publisher, publish, publish_to_folder, published_messages
 from postflow.schemas import ENVELOPE, SEND_LOG
 from postflow.sources.collection import read_collection
 from postflow.sources.feed import read_submissions
@@ -346,3 +346,18 @@ def test_reducing_a_partition_passes_rows_on_before_its_end():
     rows = len(next(found))
     assert len(taken) < 40
     assert rows + sum(map(len, found)) == 4000
+
+
+def test_a_capped_publish_deals_its_small_batches_into_few_partitions(spark, run_dir):
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    feed_files(f"{run_dir}/tables/submissions.parquet", [[submission("a", 1)], [submission("b", 2), submission("a", 3)]])
+    spark.conf.set(setting, "40")
+    try:
+        run = publish_to_folder(spark, f"{run_dir}/tables", NOW, max_files=1)
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, usual)
+    parts = [name for name in os.listdir(f"{run}/checkpoint/state/0".removeprefix("file:")) if name.isdigit()]
+    assert len(parts) == 16
+    assert sorted(r.id for r in published_messages(spark, f"{run}/topic").collect()) == ["a", "b"]
