@@ -1,15 +1,14 @@
-"""Models over post titles with Spark ML: an adult-content classifier and title topics.
+"""Models over post titles: an adult-content classifier and title topics.
 
-Both fit distributed estimators (logistic regression by tree aggregation,
-online LDA by mini-batches); only model parameters (weights, a bounded
-vocabulary, topic term lists) ever reach the driver.
+Both are fitted by distributed jobs (logistic regression by tree aggregation,
+online LDA by summed term uses); only model parameters (weights of a fixed
+number of features, topic term lists) ever reach the driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import nfkc_lower, title_terms
+from postflow.operators import topics
+from postflow.session import written
 
 
 def held_out(id_col: Column) -> Column:
@@ -77,24 +78,12 @@ def title_topics(posts: DataFrame, k: int = 8, max_iter: int = 20, num_features:
     beside stop words gets null topic columns.
     """
     data = _with_terms(posts.select("id", "subreddit", "title"))
-    tokens = StopWordsRemover(inputCol="terms", outputCol="tokens").transform(data)
-    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_features).transform(tokens)
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=1.0).fit(counted)
-    finally:
-        counted.unpersist()
-    dist = vector_to_array(F.col("topicDistribution"))
-    top = F.array_max(dist)
-    has_terms = F.size("tokens") > 0
-    assigned = lda.transform(counted).select(
-        "id",
-        "subreddit",
-        "title",
-        "tokens",
-        F.when(has_terms, F.array_position(dist, top) - 1).cast("int").alias("topic"),
-        F.when(has_terms, top).alias("topic_weight"),
-    )
+    tokens = StopWordsRemover(inputCol="terms", outputCol="tokens").transform(data).drop("terms")
+    hashed = F.transform("tokens", lambda term: F.pmod(F.xxhash64(term), F.lit(num_features)))
+    # Every iteration reads this table, so its files are many and even.
+    even = tokens.withColumn("features", hashed).repartition(4 * posts.sparkSession.sparkContext.defaultParallelism)
+    texts = written(even, "title-terms")
+    assigned = written(topics.assign(texts, topics.fit(texts, k, max_iter, num_features, seed)).drop("features"), "title-topics")
     uses = assigned.select("topic", F.explode("tokens").alias("term")).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
     ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n").desc(), "term")))
     top_terms = ranked.where("rank <= 5").groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("best"))
