@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,6 +84,25 @@ def test_id_files_hold_every_document_in_order(spark, definition):
     assert not texts
 
 
+def test_ids_of_pieces_equal_the_library(definition):
+    # Texts made up for this test: characters at which a piece may or may not begin.
+    characters = [*"aZéß×µŉ1½²\n\t\x0b\r\x1c\x1f\x7f\x85\xa0\u1680\u2003\u2028\u3000'!#日、🙂\u0301Ж™", "'re", "<|endoftext|>", "<|", "|>", *"    "]
+    chance = np.random.default_rng(4)
+    texts = [*ODD, *("".join(chance.choice(characters, n)) for n in chance.integers(0, 30, 5000))]
+    library, encoder = Tokenizer.from_str(definition), idfiles.PieceEncoder(definition)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(definition):
+    encoder, asked = idfiles.PieceEncoder(definition), []
+    ask = encoder._ask
+    encoder._ask = lambda pieces: asked.extend(pieces) or ask(pieces)
+    for text in ["A word, a word. A word!", "A word? a word###"]:
+        encoder.encode(pa.array([text]))
+    assert sorted(asked) == sorted([b"A", b" A", b" a", b" word", b",", b".", b"!", b"?", b"###"])
+
+
 def test_line_counts_equal_brute_force():
     found = lines.Measured(Texts.of(ODD))
     for i, text in enumerate(ODD):
